@@ -102,3 +102,45 @@ def add_features(clean: DataFrame) -> DataFrame:
 def monthly_features(fin: DataFrame) -> DataFrame:
     """The feature table: cleaned financials plus the seven model features."""
     return add_features(clean_financials(fin))
+
+
+# Reference SQL: the feature table, as a CTE named features over a CTE named financials.
+FEATURES_CTE = """
+features AS (
+    SELECT client_id, client_name, industry, region, contract_tier, ym_month, gross_revenue,
+           total_cost, net_profit, prior_month_revenue, mom_growth_pct, rolling_3m_avg_revenue,
+           cumulative_lifetime_revenue, profit_margin_pct, total_tickets, avg_csat, sla_breaches,
+           churn_risk_flag,
+           COALESCE(LAG(gross_revenue) OVER w, gross_revenue) AS lag_1_revenue,
+           COALESCE(LAG(gross_revenue, 2) OVER w, LAG(gross_revenue) OVER w, gross_revenue) AS lag_2_revenue,
+           COALESCE(stddev_samp(gross_revenue) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 0.0)
+               AS rolling_3m_std,
+           (row_number() OVER w)::INTEGER AS tenure_months,
+           CASE WHEN gross_revenue > 0 THEN total_cost / gross_revenue ELSE 0.0 END AS cost_to_revenue_ratio,
+           CASE WHEN gross_revenue > 0 THEN total_tickets / gross_revenue * 10000.0 ELSE 0.0 END
+               AS ticket_per_10k_rev,
+           (CASE contract_tier WHEN 'Enterprise' THEN 3 WHEN 'Mid-Market' THEN 2 ELSE 1 END)::INTEGER
+               AS contract_tier_code
+    FROM financials
+    WHERE gross_revenue IS NOT NULL AND gross_revenue >= 0
+    WINDOW w AS (PARTITION BY client_id ORDER BY ym_month)
+)"""
+
+CLEANING_AUDIT_TAIL = """
+SELECT count(*)::BIGINT AS rows_read,
+       count(*) FILTER (WHERE gross_revenue < 0)::BIGINT AS rows_negative,
+       count(*) FILTER (WHERE gross_revenue IS NULL)::BIGINT AS rows_missing,
+       (count(*) - count(*) FILTER (WHERE gross_revenue < 0)
+                 - count(*) FILTER (WHERE gross_revenue IS NULL))::BIGINT AS rows_kept
+FROM financials
+"""
+
+
+def _with(tail: str) -> str:
+    from acctflow.operators.financials import FINANCIALS_CTE
+    from acctflow.sources.load import KEPT_SOURCES_CTES
+    return f"WITH {KEPT_SOURCES_CTES}, {FINANCIALS_CTE}, {FEATURES_CTE}\n{tail}"
+
+
+MONTHLY_FEATURES_SQL = _with("SELECT * FROM features")
+CLEANING_AUDIT_SQL = _with(CLEANING_AUDIT_TAIL)
