@@ -9,12 +9,15 @@ what they stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acctflow.config import dataset_root
 from acctflow.operators import features as feat_ops
 from acctflow.operators import financials as fin_ops
 from acctflow.operators import portfolio as pf
+from acctflow.operators import quality as qa
 from acctflow.operators import reports as rp
+from acctflow.operators.merge import merge_in_batches
 from acctflow.plans.batch import (
     features_frame,
     financials_frame,
@@ -24,6 +27,8 @@ from acctflow.plans.batch import (
     stage_financials,
     stage_sources,
 )
+from acctflow.sources.load import assign_row_ids, kept_feed
+from acctflow.sources.readers import read_sources
 
 DEFAULT_CLIENT = "CLT-000001001"
 
@@ -171,3 +176,92 @@ def write_payload_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{dataset_root(spark, data_dir)}/summary_payload_csv"
     rp.write_payload_csv(rp.summary_payload(_fin(spark, data_dir)), path)
     return rp.read_payload_csv(spark, path)
+
+
+# Validation and feed profiles ----------------------------------------------------------------
+
+def _raw(spark, data_dir):
+    return read_sources(spark, data_dir)
+
+
+def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_not_null(_raw(spark, data_dir))
+
+
+def check_primary_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_primary_key(_raw(spark, data_dir))
+
+
+def check_csat_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_csat_range(_raw(spark, data_dir)["support_logs"])
+
+
+def check_foreign_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_foreign_key(_raw(spark, data_dir))
+
+
+def check_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_dates(_raw(spark, data_dir))
+
+
+def validation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per table and rule; ``strict_load_job`` refuses to load when a blocking one fires."""
+    return qa.validation_report(_raw(spark, data_dir))
+
+
+def strict_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only when no blocking validation rule has violations; raise otherwise."""
+    qa.assert_loadable(qa.validation_report(_raw(spark, data_dir)))
+    return load_sources_job(spark, data_dir)
+
+
+def dedupe_support_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.dedupe_support_logs(_raw(spark, data_dir)["support_logs"])
+
+
+def status_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.status_profile(_raw(spark, data_dir)["billing_events"])
+
+
+def correction_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.correction_history(_raw(spark, data_dir)["billing_events"])
+
+
+def orphan_revenue_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    billing = kept_feed(raw["billing_events"], "billing_events").withColumn(
+        "ym_month", F.substring("transaction_date", 1, 7))
+    return qa.orphan_revenue_by_month(billing, raw["accounts"])
+
+
+def late_billing_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.late_billing_by_month(loaded(spark, data_dir).billing)
+
+
+def unpaid_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.unpaid_exposure(loaded(spark, data_dir).billing)
+
+
+def support_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.support_trend(loaded(spark, data_dir).support)
+
+
+def assign_row_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing rows without an id get the ids after the greatest one, in load order."""
+    billing = _raw(spark, data_dir)["billing_events"]
+    return assign_row_ids(billing, "transaction_id", [
+        "loaded_at", "client_id", "transaction_date", "monthly_fee", "operational_cost",
+        "payment_status"])
+
+
+def cluster_billing_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the billing feed clustered by client, then invoice date; return the stored copy."""
+    path = f"{dataset_root(spark, data_dir)}/billing_events_clustered"
+    qa.cluster_by_client(_raw(spark, data_dir)["billing_events"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the billing feed in load-time batches into the stored current invoice table."""
+    path = f"{dataset_root(spark, data_dir)}/current_invoices"
+    return merge_in_batches(spark, _raw(spark, data_dir)["billing_events"], "billing_events", path)
