@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from acctflow.config import dataset_root
 from acctflow.operators import features as feat_ops
 from acctflow.operators import financials as fin_ops
+from acctflow.operators import forecast as fc
 from acctflow.operators import portfolio as pf
 from acctflow.operators import quality as qa
 from acctflow.operators import reports as rp
@@ -265,3 +266,99 @@ def merge_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the billing feed in load-time batches into the stored current invoice table."""
     path = f"{dataset_root(spark, data_dir)}/current_invoices"
     return merge_in_batches(spark, _raw(spark, data_dir)["billing_events"], "billing_events", path)
+
+
+# Forecasting -------------------------------------------------------------------------------
+
+def _training(spark, data_dir):
+    return materialize(fc.training_rows(features_frame(spark, data_dir)))
+
+
+def training_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.training_rows(features_frame(spark, data_dir))
+
+
+def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.holdout_split(_training(spark, data_dir)).select("client_id", "ym_month", "split")
+
+
+def naive_baseline_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.naive_baseline_metrics(_training(spark, data_dir))
+
+
+def chronological_split_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.chronological_split_metrics(_training(spark, data_dir))
+
+
+def feature_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.feature_summary(training_rows_job(spark, data_dir))
+
+
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    return f"{dataset_root(spark, data_dir)}/models/revenue_forest"
+
+
+def fit_revenue_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the forest on the holdout train rows, store the model; return its feature importances."""
+    run = fc.fit_on_holdout(_training(spark, data_dir))
+    run.model.write().overwrite().save(model_path(spark, data_dir))
+    return spark.createDataFrame(
+        fc.model_summary(run.model), "feature string, importance double, num_trees int, total_nodes int")
+
+
+def score_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.score_holdout(fc.fit_on_holdout(_training(spark, data_dir)))
+
+
+def forecast_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.forecast_metrics(fc.fit_on_holdout(_training(spark, data_dir)).scored)
+
+
+def next_month_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = _feat(spark, data_dir)
+    run = fc.fit_on_holdout(materialize(fc.training_rows(features)))
+    return fc.next_month_forecast(features, run.model)
+
+
+def forest_backtest_job(spark: SparkSession, data_dir: str, cutoffs: int = 3) -> DataFrame:
+    """Refit at each of the last cut-off months on rows labelled before it; score that month."""
+    labelled = materialize(fc.labelled_with_next_month(features_frame(spark, data_dir)))
+    parts = []
+    for cut in fc.backtest_cutoffs(labelled, cutoffs):
+        train, scored = fc.backtest_at(labelled, cut)
+        naive = fc.regression_metrics(scored, fc.LABEL_COLUMN, "gross_revenue").select(
+            F.col("rmse").alias("naive_rmse"))
+        model = fc.regression_metrics(scored, fc.LABEL_COLUMN, "prediction")
+        naive_rmse = naive.agg(F.first("naive_rmse")).scalar()
+        parts.append(materialize(model.select(
+            F.lit(cut).alias("cut_month"),
+            train.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("train_rows"),
+            F.col("n").alias("test_rows"),
+            F.round(naive_rmse, 2).alias("naive_rmse"),
+            F.round("rmse", 2).alias("model_rmse"),
+            F.round(F.when(naive_rmse != 0, (naive_rmse - F.col("rmse")) / naive_rmse * 100), 2)
+            .alias("improvement_pct"),
+        )))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def portfolio_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs, model metrics and the sizes of the forecast and insight lists, from one read of the features."""
+    features = _feat(spark, data_dir)
+    run = fc.fit_on_holdout(materialize(fc.training_rows(features)))
+    kpis = pf.portfolio_kpis(features)
+    metrics = fc.forecast_metrics(run.scored)
+    forecast = fc.next_month_forecast(features, run.model)
+    top = pf.top_growth_clients(features)
+    risk = pf.at_risk_clients(features)
+    count = F.count(F.lit(1))
+    return kpis.select(
+        "*",
+        *[metrics.agg(F.first(c)).scalar().alias(c) for c in metrics.columns],
+        forecast.agg(count).scalar().alias("forecast_rows"),
+        top.agg(count).scalar().alias("top_growth_rows"),
+        risk.agg(count).scalar().alias("at_risk_rows"),
+    )
