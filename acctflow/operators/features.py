@@ -38,7 +38,7 @@ def text_to_number(text: str | Column) -> Column:
     Going through a decimal keeps 'NaN' and 'Infinity' out: they are not decimal numbers.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.try_cast(F.trim(t), "decimal(38,6)").cast("double")
+    return F.trim(t).try_cast("decimal(38,6)").cast("double")
 
 
 def coerce_numeric(fin: DataFrame, columns=("gross_revenue", "total_cost", "net_profit")) -> DataFrame:

@@ -79,10 +79,15 @@ def client_attributes(accounts_kept: DataFrame) -> DataFrame:
 def financials_cents(accounts_kept: DataFrame, billing_kept: DataFrame,
                      support_kept: DataFrame) -> DataFrame:
     """The financials with money in cents and percentages in hundredths."""
-    rev = revenue_cents(billing_kept)
-    sup = support_parts(support_kept).select(
-        "client_id", "ym_month", "total_tickets", "avg_csat_c", "sla_breaches")
-    monthly = rev.join(sup, ["client_id", "ym_month"], "left")
+    return financials_from_parts(revenue_cents(billing_kept), support_parts(support_kept), accounts_kept)
+
+
+def financials_from_parts(rev: DataFrame, sup: DataFrame, accounts_kept: DataFrame) -> DataFrame:
+    """The financials from per-month parts: revenue (revenue_c, cost_c) and support
+    (total_tickets, avg_csat_c, sla_breaches), both keyed by client and month."""
+    sup = sup.select("client_id", "ym_month", "total_tickets", "avg_csat_c", "sla_breaches")
+    monthly = rev.select("client_id", "ym_month", "revenue_c", "cost_c").join(
+        sup, ["client_id", "ym_month"], "left")
     joined = monthly.join(client_attributes(accounts_kept), "client_id", "inner")
 
     w = Window.partitionBy("client_id").orderBy("ym_month")

@@ -503,3 +503,7 @@ REVENUE_BRIDGE_SQL = _with(REVENUE_BRIDGE_TAIL)
 GAP_MONTHS_SQL = _with(GAP_MONTHS_TAIL)
 NEGATIVE_REVENUE_MONTHS_SQL = _with(NEGATIVE_REVENUE_MONTHS_TAIL)
 SUPPORT_WITHOUT_REVENUE_SQL = _with(SUPPORT_WITHOUT_REVENUE_TAIL)
+
+CHURN_ALERTS_SQL = _with("""
+SELECT client_id, ym_month, gross_revenue, prior_month_revenue, avg_csat, sla_breaches
+FROM financials WHERE churn_risk_flag = 1""")

@@ -28,6 +28,7 @@ from acctflow.plans.batch import (
     stage_financials,
     stage_sources,
 )
+from acctflow.plans.incremental import incremental_refresh
 from acctflow.sources.load import assign_row_ids, kept_feed
 from acctflow.sources.readers import read_sources
 
@@ -362,3 +363,13 @@ def portfolio_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
         top.agg(count).scalar().alias("top_growth_rows"),
         risk.agg(count).scalar().alias("at_risk_rows"),
     )
+
+
+# Incremental refresh -------------------------------------------------------------------------
+
+def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the financials batch by batch in load order, resuming from recorded progress."""
+    raw = _raw(spark, data_dir)
+    accounts = kept_feed(raw["accounts"], "accounts")
+    root = f"{dataset_root(spark, data_dir)}/incremental"
+    return incremental_refresh(spark, raw["billing_events"], raw["support_logs"], accounts, root)

@@ -70,17 +70,28 @@ def classify(df: DataFrame, table: str) -> DataFrame:
     if idc is not None:
         version = F.dense_rank().over(window)
         outcome = outcome.when(F.col(idc).isNotNull() & (version > 1), F.lit("superseded"))
+    outcome = _rule_checks(outcome, table).otherwise(F.lit("kept"))
+    return df.withColumn("outcome", outcome).select(*cols, "outcome")
+
+
+def _rule_checks(outcome, table: str):
+    rules = FEED_RULES[table]
     missing = None
     for c in rules["required"]:
         missing = F.col(c).isNull() if missing is None else (missing | F.col(c).isNull())
-    outcome = outcome.when(missing, F.lit("null_value"))
+    outcome = outcome.when(missing, F.lit("null_value")) if outcome is not None else F.when(
+        missing, F.lit("null_value"))
     if rules["date"]:
         outcome = outcome.when(~is_valid_iso_date(rules["date"]), F.lit("bad_date"))
     if table == "support_logs":
         score = F.col("csat_score")
         outcome = outcome.when(score.isNotNull() & ((score < 1) | (score > 5)), F.lit("csat_range"))
-    outcome = outcome.otherwise(F.lit("kept"))
-    return df.withColumn("outcome", outcome).select(*cols, "outcome")
+    return outcome
+
+
+def passes_rules(table: str) -> Column:
+    """True for a continuing row that breaks no source rule (it would be kept)."""
+    return _rule_checks(None, table).otherwise(F.lit("kept")) == "kept"
 
 
 def kept_rows(classified: DataFrame) -> DataFrame:
