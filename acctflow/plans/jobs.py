@@ -18,6 +18,7 @@ from acctflow.operators import forecast as fc
 from acctflow.operators import portfolio as pf
 from acctflow.operators import quality as qa
 from acctflow.operators import reports as rp
+from acctflow.operators import sketches as sk
 from acctflow.operators.merge import merge_in_batches
 from acctflow.plans.batch import (
     features_frame,
@@ -28,6 +29,7 @@ from acctflow.plans.batch import (
     stage_financials,
     stage_sources,
 )
+from acctflow.plans.full_run import full_run
 from acctflow.plans.incremental import incremental_refresh
 from acctflow.sources.load import assign_row_ids, kept_feed
 from acctflow.sources.readers import read_sources
@@ -373,3 +375,26 @@ def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = kept_feed(raw["accounts"], "accounts")
     root = f"{dataset_root(spark, data_dir)}/incremental"
     return incremental_refresh(spark, raw["billing_events"], raw["support_logs"], accounts, root)
+
+
+# Whole batch and sketches ------------------------------------------------------------------
+
+def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole batch, storing every output; one row per output with its row count."""
+    return full_run(spark, data_dir)
+
+
+def approx_active_clients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sk.approx_active_clients(loaded(spark, data_dir).billing)
+
+
+def revenue_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sk.revenue_quantiles(financials_frame(spark, data_dir))
+
+
+def approx_heavy_clients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sk.heavy_clients(_raw(spark, data_dir)["billing_events"])
+
+
+def approx_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sk.column_profile(_raw(spark, data_dir))
