@@ -34,6 +34,8 @@ FOREST_TREES = 100
 FOREST_SEED = 42
 FOREST_MAX_DEPTH = 10
 FOREST_MAX_BINS = 64
+# Node statistics buffer per task and cached node ids: fewer passes over the data per tree level.
+FOREST_MAX_MEMORY_MB = 1024
 
 
 def training_rows(features: DataFrame) -> DataFrame:
@@ -119,7 +121,8 @@ def forest_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED,
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=LABEL_COLUMN, predictionCol="prediction",
         numTrees=trees, seed=seed, featureSubsetStrategy="all", maxDepth=max_depth,
-        maxBins=max_bins, subsamplingRate=1.0, bootstrap=True)
+        maxBins=max_bins, subsamplingRate=1.0, bootstrap=True,
+        maxMemoryInMB=FOREST_MAX_MEMORY_MB, cacheNodeIds=True)
     return Pipeline(stages=[assembler, forest])
 
 

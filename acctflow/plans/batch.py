@@ -15,6 +15,7 @@ the same input leaves the same stored tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,13 @@ from acctflow.sources.readers import read_sources
 from acctflow.sources.schemas import FEATURES_COLUMNS, FINANCIALS_COLUMNS
 
 
+def run_together(tasks: list) -> list:
+    """Run independent Spark actions from driver threads so their jobs share the executors."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the cluster's checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -75,19 +83,22 @@ def stage_sources(spark: SparkSession, data_dir: str, root: str | None = None) -
     root = root or dataset_root(spark, data_dir)
     ld = loaded(spark, data_dir)
     # Each feed is classified once; the kept rows, the quarantine and the counts read the checkpoint.
-    ld = LoadedSources(
-        classified={t: materialize(df) for t, df in ld.classified.items()},
-        accounts=None, billing=None, support=None)
+    # The three feeds, and then the five outputs, are independent jobs submitted side by side.
+    names = list(ld.classified)
+    done = run_together([lambda df=df: materialize(df) for df in ld.classified.values()])
+    ld = LoadedSources(classified=dict(zip(names, done)), accounts=None, billing=None, support=None)
     kept = {t: df.where(F.col("outcome") == "kept").drop("outcome") for t, df in ld.classified.items()}
-    write_table(kept["accounts"], f"{root}/sources/accounts")
-    write_table(typed_billing(kept["billing_events"]).withColumn(
-        "ym_month", F.date_format("transaction_date", "yyyy-MM")),
-        f"{root}/sources/billing_events", "ym_month")
-    write_table(typed_support(kept["support_logs"]).withColumn(
-        "ym_month", F.date_format("log_date", "yyyy-MM")),
-        f"{root}/sources/support_logs", "ym_month")
-    write_table(ld.quarantine(), f"{root}/quarantine")
-    write_table(ld.counts(), f"{root}/load_counts")
+    billing = typed_billing(kept["billing_events"]).withColumn(
+        "ym_month", F.date_format("transaction_date", "yyyy-MM"))
+    support = typed_support(kept["support_logs"]).withColumn(
+        "ym_month", F.date_format("log_date", "yyyy-MM"))
+    run_together([
+        lambda: write_table(kept["accounts"], f"{root}/sources/accounts"),
+        lambda: write_table(billing, f"{root}/sources/billing_events", "ym_month"),
+        lambda: write_table(support, f"{root}/sources/support_logs", "ym_month"),
+        lambda: write_table(ld.quarantine(), f"{root}/quarantine"),
+        lambda: write_table(ld.counts(), f"{root}/load_counts"),
+    ])
     return StoredSources(
         root=root,
         counts=spark.read.parquet(f"{root}/load_counts"),

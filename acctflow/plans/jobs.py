@@ -61,7 +61,7 @@ def monthly_financials_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the feature table and the cleaning audit; return the stored features."""
-    return stage_features(spark, data_dir)
+    return stage_features(spark, data_dir, financials=materialize(financials_frame(spark, data_dir)))
 
 
 def cleaning_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ Every input row gets exactly one outcome, decided in this order:
 Both the repeat and the version decision are made over one hash exchange: rows
 are partitioned by their id, and rows without an id by a hash of the whole row,
 so missing ids never gather in one task. Inside a partition the rows are sorted
-once by (load time descending, all columns); identical rows are then neighbours
-and the newest distinct version of an id comes first.
+once by (load time descending, all columns); identical rows are then ties of
+that order (row number above rank) and the newest distinct version of an id
+has dense rank 1. Only the feed's own columns and one hash travel through the
+shuffle.
 """
 
 from __future__ import annotations
@@ -57,15 +59,14 @@ def classify(df: DataFrame, table: str) -> DataFrame:
     rules = FEED_RULES[table]
     cols = rules["columns"]
     idc = rules["id"]
-    row = F.struct(*[F.col(c) for c in cols])
     if idc is None:
-        part = [F.col("client_id")]
-        window = Window.partitionBy(*part).orderBy(*_row_order(cols, None))
+        window = Window.partitionBy("client_id").orderBy(*_row_order(cols, None))
     else:
         df = df.withColumn("_row_hash", F.when(F.col(idc).isNull(), F.xxhash64(*cols)))
         window = Window.partitionBy(idc, "_row_hash").orderBy(*_row_order(cols, "loaded_at"))
-    previous = F.lag(row, 1).over(window)
-    repeat = previous.isNotNull() & row.eqNullSafe(previous)
+    # The order covers every column, so identical rows are exactly the ties of the order:
+    # all but the first of them have a row number above their rank.
+    repeat = F.row_number().over(window) > F.rank().over(window)
     outcome = F.when(repeat, F.lit("repeat"))
     if idc is not None:
         version = F.dense_rank().over(window)
