@@ -253,20 +253,23 @@ def revenue_bridge(financials: DataFrame) -> DataFrame:
     after = _month_text(F.add_months("_d", 1))
     cont = F.col("prev_month") == before
     diff = F.col("rev_c") - F.col("prev_c")
-    this_month = rows.select(
+    zero = F.lit(0).cast("bigint")
+    stopped = F.col("next_month").isNull() | (F.col("next_month") != after)
+    # Each row adds to its own month and, when the client bills nothing the month after,
+    # to that next month's churned revenue: both contributions come from one pass.
+    own = F.struct(
         F.col("ym_month").alias("month"),
-        F.when(F.col("prev_month").isNull(), F.col("rev_c")).otherwise(0).alias("new_c"),
-        F.when(cont & (diff > 0), diff).otherwise(0).alias("exp_c"),
-        F.when(cont & (diff < 0), -diff).otherwise(0).alias("con_c"),
-        F.lit(0).cast("bigint").alias("churn_c"),
-        F.when(F.col("prev_month").isNotNull() & ~cont, F.col("rev_c")).otherwise(0).alias("ret_c"),
+        F.when(F.col("prev_month").isNull(), F.col("rev_c")).otherwise(zero).alias("new_c"),
+        F.when(cont & (diff > 0), diff).otherwise(zero).alias("exp_c"),
+        F.when(cont & (diff < 0), -diff).otherwise(zero).alias("con_c"),
+        zero.alias("churn_c"),
+        F.when(F.col("prev_month").isNotNull() & ~cont, F.col("rev_c")).otherwise(zero).alias("ret_c"),
     )
-    next_month = rows.where(F.col("next_month").isNull() | (F.col("next_month") != after)).select(
-        after.alias("month"), F.lit(0).cast("bigint").alias("new_c"),
-        F.lit(0).cast("bigint").alias("exp_c"), F.lit(0).cast("bigint").alias("con_c"),
-        F.col("rev_c").alias("churn_c"), F.lit(0).cast("bigint").alias("ret_c"),
-    )
-    parts = this_month.unionByName(next_month).groupBy("month").agg(
+    churn = F.struct(after.alias("month"), zero.alias("new_c"), zero.alias("exp_c"), zero.alias("con_c"),
+                     F.col("rev_c").alias("churn_c"), zero.alias("ret_c"))
+    contributions = rows.select(F.explode(F.when(stopped, F.array(own, churn)).otherwise(F.array(own)))
+                                .alias("c")).select("c.*")
+    parts = contributions.groupBy("month").agg(
         *[F.sum(c).alias(c) for c in ["new_c", "exp_c", "con_c", "churn_c", "ret_c"]])
     bounds = financials.agg(F.min("ym_month").alias("lo"), F.max("ym_month").alias("hi"))
     # The calendar holds one row per month of the span: bounded by its length in months.

@@ -398,3 +398,8 @@ def approx_heavy_clients_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sk.column_profile(_raw(spark, data_dir))
+
+
+def forecast_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest month's forecast per client under the dashboard's display names."""
+    return rp.forecast_table(next_month_forecast_job(spark, data_dir))
