@@ -15,6 +15,7 @@ the same input leaves the same stored tables.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -24,7 +25,14 @@ from pyspark.sql import functions as F
 from acctflow.config import dataset_root, ensure_checkpoint_dir
 from acctflow.operators.features import cleaning_audit, monthly_features
 from acctflow.operators.financials import monthly_financials
-from acctflow.sources.load import LoadedSources, load_sources, typed_billing, typed_support
+from acctflow.sources.load import (
+    LoadedSources,
+    load_sources,
+    outcome_counts,
+    quarantine_rows,
+    typed_billing,
+    typed_support,
+)
 from acctflow.sources.readers import read_sources
 from acctflow.sources.schemas import FEATURES_COLUMNS, FINANCIALS_COLUMNS
 
@@ -36,10 +44,20 @@ def run_together(tasks: list) -> list:
         return [f.result() for f in futures]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the cluster's checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Cut lineage by writing the rows as a Parquet table in the cluster's checkpoint folder.
+
+    Unlike a row-serialised checkpoint, later reads prune columns, and a table
+    partitioned by month turns a latest-month filter into partition pruning.
+    """
+    spark = df.sparkSession
+    folder = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{folder}/acctflow-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = df.sortWithinPartitions(partition_by).write.mode("errorifexists").partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 def loaded(spark: SparkSession, data_dir: str) -> LoadedSources:
@@ -86,8 +104,8 @@ def stage_sources(spark: SparkSession, data_dir: str, root: str | None = None) -
     # The three feeds, and then the five outputs, are independent jobs submitted side by side.
     names = list(ld.classified)
     done = run_together([lambda df=df: materialize(df) for df in ld.classified.values()])
-    ld = LoadedSources(classified=dict(zip(names, done)), accounts=None, billing=None, support=None)
-    kept = {t: df.where(F.col("outcome") == "kept").drop("outcome") for t, df in ld.classified.items()}
+    classified = dict(zip(names, done))
+    kept = {t: df.where(F.col("outcome") == "kept").drop("outcome") for t, df in classified.items()}
     billing = typed_billing(kept["billing_events"]).withColumn(
         "ym_month", F.date_format("transaction_date", "yyyy-MM"))
     support = typed_support(kept["support_logs"]).withColumn(
@@ -96,8 +114,8 @@ def stage_sources(spark: SparkSession, data_dir: str, root: str | None = None) -
         lambda: write_table(kept["accounts"], f"{root}/sources/accounts"),
         lambda: write_table(billing, f"{root}/sources/billing_events", "ym_month"),
         lambda: write_table(support, f"{root}/sources/support_logs", "ym_month"),
-        lambda: write_table(ld.quarantine(), f"{root}/quarantine"),
-        lambda: write_table(ld.counts(), f"{root}/load_counts"),
+        lambda: write_table(quarantine_rows(classified), f"{root}/quarantine"),
+        lambda: write_table(outcome_counts(classified), f"{root}/load_counts"),
     ])
     return StoredSources(
         root=root,

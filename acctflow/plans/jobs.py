@@ -72,11 +72,11 @@ def cleaning_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Portfolio views ---------------------------------------------------------------------------
 
 def _fin(spark, data_dir):
-    return materialize(financials_frame(spark, data_dir))
+    return materialize(financials_frame(spark, data_dir), "ym_month")
 
 
 def _feat(spark, data_dir):
-    return materialize(features_frame(spark, data_dir))
+    return materialize(features_frame(spark, data_dir), "ym_month")
 
 
 def latest_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
