@@ -300,3 +300,21 @@ HOLDOUT_SPLIT_SQL = _with(HOLDOUT_SPLIT_TAIL)
 NAIVE_BASELINE_METRICS_SQL = _with(NAIVE_BASELINE_METRICS_TAIL)
 CHRONOLOGICAL_SPLIT_METRICS_SQL = _with(CHRONOLOGICAL_SPLIT_METRICS_TAIL)
 FEATURE_SUMMARY_SQL = _with(FEATURE_SUMMARY_TAIL)
+
+
+def metrics_by_tier(scored: DataFrame) -> DataFrame:
+    """Forest and naive RMSE per contract tier code on the scored test rows."""
+    y = F.col(LABEL_COLUMN)
+    naive_err = y - F.col("gross_revenue")
+    model_err = y - F.col("prediction")
+    agg = scored.groupBy("contract_tier_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("test_rows"),
+        F.sqrt(F.avg(naive_err * naive_err)).alias("naive"),
+        F.sqrt(F.avg(model_err * model_err)).alias("model"),
+    )
+    return agg.select(
+        "contract_tier_code", "test_rows",
+        F.round("naive", 2).alias("naive_rmse"), F.round("model", 2).alias("model_rmse"),
+        F.round(F.when(F.col("naive") != 0, (F.col("naive") - F.col("model")) / F.col("naive") * 100), 2)
+        .alias("improvement_pct"),
+    )

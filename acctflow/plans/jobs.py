@@ -31,7 +31,7 @@ from acctflow.plans.batch import (
 )
 from acctflow.plans.full_run import full_run
 from acctflow.plans.incremental import incremental_refresh
-from acctflow.sources.load import assign_row_ids, kept_feed
+from acctflow.sources.load import assign_row_ids, kept_feed, quarantine_summary
 from acctflow.sources.readers import read_sources
 
 DEFAULT_CLIENT = "CLT-000001001"
@@ -403,3 +403,13 @@ def approx_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's forecast per client under the dashboard's display names."""
     return rp.forecast_table(next_month_forecast_job(spark, data_dir))
+
+
+def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per table, outcome and load month, to watch feed quality over time."""
+    return quarantine_summary(loaded(spark, data_dir).classified)
+
+
+def forecast_by_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest against naive error per contract tier code on the holdout rows."""
+    return fc.metrics_by_tier(fc.fit_on_holdout(_training(spark, data_dir)).scored)

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acctflow.functions.expressions import is_valid_iso_date, iso_date
+from acctflow.functions.expressions import is_valid_iso_date, iso_date, utc_date
 from acctflow.functions.sqltext import valid_date
 from acctflow.operators.ordering import with_positions
 from acctflow.sources.schemas import ACCOUNTS_COLUMNS, BILLING_COLUMNS, SUPPORT_COLUMNS
@@ -263,3 +263,31 @@ SELECT source_table, outcome, count(*)::BIGINT FROM (
     {_sql_outcomes("support_logs")}
 ) GROUP BY ALL
 """
+
+
+def quarantine_summary(classified: dict[str, DataFrame]) -> DataFrame:
+    """Rejected rows per table, outcome and load month (null for the client master, which has no load time)."""
+    parts = []
+    for t, df in classified.items():
+        month = (F.date_format(utc_date("loaded_at"), "yyyy-MM") if "loaded_at" in df.columns
+                 else F.lit(None).cast("string"))
+        parts.append(df.where(F.col("outcome") != "kept").groupBy(
+            F.lit(t).alias("source_table"), "outcome", month.alias("load_month"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("row_count")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Reference SQL: rejected rows per table, outcome and load month.
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT source_table, outcome, NULL::VARCHAR AS load_month, count(*)::BIGINT AS row_count
+FROM ({_sql_outcomes("accounts")}) WHERE outcome <> 'kept' GROUP BY ALL
+UNION ALL
+SELECT source_table, outcome, strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m'), count(*)::BIGINT
+FROM ({_sql_outcomes("billing_events")}) WHERE outcome <> 'kept' GROUP BY ALL
+UNION ALL
+SELECT source_table, outcome, strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m'), count(*)::BIGINT
+FROM ({_sql_outcomes("support_logs")}) WHERE outcome <> 'kept' GROUP BY ALL
+"""
