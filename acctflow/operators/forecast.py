@@ -23,6 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from acctflow.operators.ordering import with_positions
 from acctflow.operators.portfolio import latest_rows
@@ -318,3 +319,49 @@ def metrics_by_tier(scored: DataFrame) -> DataFrame:
         F.round(F.when(F.col("naive") != 0, (F.col("naive") - F.col("model")) / F.col("naive") * 100), 2)
         .alias("improvement_pct"),
     )
+
+
+def training_fingerprint(train: DataFrame, params: dict) -> str:
+    """A fingerprint of the training rows (count and an order-free hash sum) and the forest settings."""
+    cols = PREDICTOR_COLUMNS + [LABEL_COLUMN]
+    n, h = train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))).first()
+    settings = dict(trees=FOREST_TREES, seed=FOREST_SEED, max_depth=FOREST_MAX_DEPTH,
+                    max_bins=FOREST_MAX_BINS) | params
+    return f"{n}:{h}:" + ",".join(f"{k}={v}" for k, v in sorted(settings.items()))
+
+
+class ModelStore:
+    """A fitted forest stored with the fingerprint of what it was fitted on.
+
+    Fitting is deterministic for given rows and settings, so a stored model
+    whose fingerprint matches is the model a refit would produce; it is reused
+    instead of fitting again.
+    """
+
+    def __init__(self, spark, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _stored_fingerprint(self) -> str | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/fingerprint").first()[0]
+        except AnalysisException:
+            return None
+
+    def fitted(self, train: DataFrame, **params) -> PipelineModel:
+        mark = training_fingerprint(train, params)
+        if self._stored_fingerprint() == mark:
+            return PipelineModel.load(f"{self.path}/model")
+        model = fit_forest(train, **params)
+        model.write().overwrite().save(f"{self.path}/model")
+        self.spark.createDataFrame([(mark,)], "fingerprint string").write.mode("overwrite").parquet(
+            f"{self.path}/fingerprint")
+        return model
+
+
+def fit_on_holdout_stored(training: DataFrame, store: ModelStore, **params) -> ForecastRun:
+    """As ``fit_on_holdout``, reusing the stored model when it was fitted on the same rows and settings."""
+    split = holdout_split(training)
+    model = store.fitted(split.where(F.col("split") == "train"), **params)
+    scored = predict(model, split.where(F.col("split") == "test"))
+    return ForecastRun(split, model, scored)

@@ -55,7 +55,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = f"{folder}/acctflow-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = df.sortWithinPartitions(partition_by).write.mode("errorifexists").partitionBy(partition_by)
+        writer = by_partition_value(df, partition_by).write.mode("errorifexists").partitionBy(partition_by)
     writer.parquet(path)
     return spark.read.parquet(path).select(*df.columns)
 
@@ -74,12 +74,20 @@ def features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_features(financials_frame(spark, data_dir))
 
 
+def by_partition_value(df: DataFrame, column: str) -> DataFrame:
+    """Range-partition on the output partition column before a partitioned write.
+
+    Each task then holds a few whole months (a month may span neighbouring
+    tasks), so the write opens about one file per task instead of one per task
+    and month, and every file holds rows of one month in order.
+    """
+    return df.repartitionByRange(column).sortWithinPartitions(column)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
-        # Each task writes its rows month by month, one open file at a time.
-        df = df.sortWithinPartitions(partition_by)
-        writer = df.write.mode("overwrite").partitionBy(partition_by)
+        writer = by_partition_value(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
     writer.parquet(path)
 
 

@@ -301,25 +301,29 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
     return f"{dataset_root(spark, data_dir)}/models/revenue_forest"
 
 
+def _holdout_run(spark, data_dir, training=None):
+    training = training if training is not None else _training(spark, data_dir)
+    return fc.fit_on_holdout_stored(training, fc.ModelStore(spark, model_path(spark, data_dir)))
+
+
 def fit_revenue_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest on the holdout train rows, store the model; return its feature importances."""
-    run = fc.fit_on_holdout(_training(spark, data_dir))
-    run.model.write().overwrite().save(model_path(spark, data_dir))
+    """Fit the forest on the holdout train rows and store it; return its feature importances."""
+    run = _holdout_run(spark, data_dir)
     return spark.createDataFrame(
         fc.model_summary(run.model), "feature string, importance double, num_trees int, total_nodes int")
 
 
 def score_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.score_holdout(fc.fit_on_holdout(_training(spark, data_dir)))
+    return fc.score_holdout(_holdout_run(spark, data_dir))
 
 
 def forecast_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.forecast_metrics(fc.fit_on_holdout(_training(spark, data_dir)).scored)
+    return fc.forecast_metrics(_holdout_run(spark, data_dir).scored)
 
 
 def next_month_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _feat(spark, data_dir)
-    run = fc.fit_on_holdout(materialize(fc.training_rows(features)))
+    run = _holdout_run(spark, data_dir, materialize(fc.training_rows(features)))
     return fc.next_month_forecast(features, run.model)
 
 
@@ -351,7 +355,7 @@ def forest_backtest_job(spark: SparkSession, data_dir: str, cutoffs: int = 3) ->
 def portfolio_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs, model metrics and the sizes of the forecast and insight lists, from one read of the features."""
     features = _feat(spark, data_dir)
-    run = fc.fit_on_holdout(materialize(fc.training_rows(features)))
+    run = _holdout_run(spark, data_dir, materialize(fc.training_rows(features)))
     kpis = pf.portfolio_kpis(features)
     metrics = fc.forecast_metrics(run.scored)
     forecast = fc.next_month_forecast(features, run.model)
@@ -412,4 +416,4 @@ def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_by_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest against naive error per contract tier code on the holdout rows."""
-    return fc.metrics_by_tier(fc.fit_on_holdout(_training(spark, data_dir)).scored)
+    return fc.metrics_by_tier(_holdout_run(spark, data_dir).scored)
