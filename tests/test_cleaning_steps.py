@@ -66,3 +66,15 @@ def test_full_run_twice_leaves_same_outputs(spark, small_dir):
     assert first == second
     assert first["portfolio_kpis"] == 1 and first["forecast_metrics"] == 1
     assert first["monthly_financials"] == jobs.monthly_financials_job(spark, small_dir).count()
+
+
+def test_payload_csv_round_trip_keeps_text(spark, odd_dir):
+    from acctflow.operators import reports as rp
+    from acctflow.plans.batch import materialize
+    fin = materialize(financials_frame(spark, odd_dir), "ym_month")
+    expected = [tuple(r) for r in rp.payload_text(rp.summary_payload(fin)).collect()]
+    assert any(r[1] != r[1].strip() for r in expected)
+    got = [tuple(r) for r in jobs.write_payload_csv_job(spark, odd_dir).collect()]
+    ok, msg = same_rows(got, expected)
+    assert ok, msg
+    assert [r[0] for r in got] == [r[0] for r in expected]
