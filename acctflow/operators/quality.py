@@ -177,15 +177,22 @@ def status_profile(billing: DataFrame) -> DataFrame:
 
 
 def correction_history(billing: DataFrame) -> DataFrame:
-    """Invoice ids re-sent with changes: version count, first and current amount and status."""
+    """Invoice ids re-sent with changes: version count, first and current amount and status.
+
+    Ties on the extreme load time are broken the way the load picks a current
+    version: by the remaining columns, ascending with nulls first.
+    """
     distinct = billing.where(F.col("transaction_id").isNotNull()).dropDuplicates()
-    first = F.struct(F.col("loaded_at"), F.col("monthly_fee"), F.col("payment_status"))
+    rest = ["client_id", "transaction_date", "monthly_fee", "operational_cost", "payment_status"]
+    micros = F.unix_micros("loaded_at")
+    oldest = F.struct(micros.alias("k"), *[F.col(c) for c in rest])
+    newest = F.struct((-micros).alias("k"), *[F.col(c) for c in rest])
     agg = distinct.groupBy("transaction_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        F.min_by(first, "loaded_at").alias("_first"),
-        F.max_by(first, "loaded_at").alias("_last"),
+        F.min(oldest).alias("_first"),
+        F.min(newest).alias("_last"),
     ).where(F.col("versions") >= 2)
     return agg.select(
         "transaction_id", "versions", "first_loaded_at", "last_loaded_at",
@@ -350,13 +357,20 @@ SELECT payment_status, count(*)::BIGINT AS lines,
        coalesce(payment_status = 'Paid', false) AS counts_as_paid
 FROM billing_events GROUP BY payment_status"""
 
-CORRECTION_HISTORY_SQL = """
+_REST_ORDER = ("client_id NULLS FIRST, transaction_date NULLS FIRST, monthly_fee NULLS FIRST, "
+               "operational_cost NULLS FIRST, payment_status NULLS FIRST")
+
+CORRECTION_HISTORY_SQL = f"""
 SELECT transaction_id, count(*)::BIGINT AS versions, min(loaded_at) AS first_loaded_at,
        max(loaded_at) AS last_loaded_at,
-       arg_min({'fee': monthly_fee, 'st': payment_status}, loaded_at).fee AS first_fee,
-       arg_max({'fee': monthly_fee, 'st': payment_status}, loaded_at).fee AS current_fee,
-       arg_min({'fee': monthly_fee, 'st': payment_status}, loaded_at).st AS first_status,
-       arg_max({'fee': monthly_fee, 'st': payment_status}, loaded_at).st AS current_status
+       (list({{'fee': monthly_fee, 'st': payment_status}} ORDER BY loaded_at ASC, {_REST_ORDER}))[1].fee
+           AS first_fee,
+       (list({{'fee': monthly_fee, 'st': payment_status}} ORDER BY loaded_at DESC, {_REST_ORDER}))[1].fee
+           AS current_fee,
+       (list({{'fee': monthly_fee, 'st': payment_status}} ORDER BY loaded_at ASC, {_REST_ORDER}))[1].st
+           AS first_status,
+       (list({{'fee': monthly_fee, 'st': payment_status}} ORDER BY loaded_at DESC, {_REST_ORDER}))[1].st
+           AS current_status
 FROM (SELECT DISTINCT * FROM billing_events WHERE transaction_id IS NOT NULL)
 GROUP BY transaction_id HAVING count(*) >= 2"""
 
