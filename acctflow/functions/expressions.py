@@ -59,21 +59,31 @@ def percent_hundredths(n_cents: str | Column, d_cents: str | Column) -> Column:
     return div_round_half_away(col_of(n_cents) * 10000, d_cents)
 
 
+def _date_parts(t: Column) -> tuple[Column, Column, Column]:
+    return (F.substring(t, 1, 4).try_cast("int"), F.substring(t, 6, 2).try_cast("int"),
+            F.substring(t, 9, 2).try_cast("int"))
+
+
 def is_valid_iso_date(text: str | Column) -> Column:
-    """True when the text is exactly a calendar date written YYYY-MM-DD."""
+    """True when the text is exactly a calendar date written YYYY-MM-DD (proleptic Gregorian).
+
+    The pattern guarantees digits, so the calendar check is integer arithmetic
+    (month range, days in the month, leap years) and stays inside generated code.
+    """
     t = col_of(text)
-    return (
-        t.isNotNull()
-        & t.rlike(ISO_DATE_PATTERN)
-        & (F.substring(t, 1, 4) != "0000")
-        & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
-    )
+    y, m, d = _date_parts(t)
+    leap = ((y % 4) == 0) & (((y % 100) != 0) | ((y % 400) == 0))
+    days = (F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+            .when(m.isin(4, 6, 9, 11), F.lit(30)).otherwise(F.lit(31)))
+    return F.coalesce(
+        t.rlike(ISO_DATE_PATTERN) & (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= days),
+        F.lit(False))
 
 
 def iso_date(text: str | Column) -> Column:
     """The date of a valid YYYY-MM-DD text, else null."""
     t = col_of(text)
-    return F.when(is_valid_iso_date(t), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(is_valid_iso_date(t), t.try_cast("date"))
 
 
 def month_key(text: str | Column) -> Column:
