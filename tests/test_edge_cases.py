@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from acctflow.operators import features as feat_ops
 from acctflow.operators import forecast as fc
