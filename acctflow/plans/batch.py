@@ -55,7 +55,8 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = f"{folder}/acctflow-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = by_partition_value(df, partition_by).write.mode("errorifexists").partitionBy(partition_by)
+        # A transient copy: each task writes one file per month it holds, with no extra shuffle.
+        writer = df.sortWithinPartitions(partition_by).write.mode("errorifexists").partitionBy(partition_by)
     writer.parquet(path)
     return spark.read.parquet(path).select(*df.columns)
 
@@ -79,7 +80,8 @@ def by_partition_value(df: DataFrame, column: str) -> DataFrame:
 
     Each task then holds a few whole months (a month may span neighbouring
     tasks), so the write opens about one file per task instead of one per task
-    and month, and every file holds rows of one month in order.
+    and month. Used for the stored tables, which are read many times; the range
+    bounds cost one sampling pass over the input.
     """
     return df.repartitionByRange(column).sortWithinPartitions(column)
 
