@@ -28,3 +28,21 @@ def test_stored_financials_prune(spark, small_dir):
     scan = [line for line in text.splitlines() if "FileScan parquet" in line and "industry" in line][0]
     assert "client_name" not in scan and "total_cost" not in scan
     assert "PartitionFilters: [isnotnull(ym_month" in scan
+
+
+PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
+                "MapInPandas", "PythonMapInArrow")
+
+
+def test_no_python_in_job_plans(spark, small_dir):
+    from acctflow.plans import jobs
+    names = ["monthly_revenue", "monthly_support", "cleaning_audit", "revenue_trend", "industry_mix",
+             "tier_kpis", "segment_revenue_rollup", "revenue_concentration", "revenue_bridge", "gap_months",
+             "support_without_revenue", "summary_payload", "check_not_null", "check_primary_key",
+             "check_foreign_key", "validation_report", "status_profile", "correction_history",
+             "orphan_revenue_by_month", "late_billing_by_month", "unpaid_exposure", "support_trend",
+             "approx_active_clients", "revenue_quantiles", "approx_column_profile", "training_rows",
+             "quarantine_summary"]
+    for name in names:
+        text = plan_text(getattr(jobs, f"{name}_job")(spark, small_dir))
+        assert not any(node in text for node in PYTHON_NODES), name
