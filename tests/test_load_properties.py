@@ -58,3 +58,23 @@ def test_outcomes_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, BILLING_SCHEMA)
     got = Counter(r.outcome for r in classify(df, "billing_events").collect())
     assert got == brute_force(rows)
+
+
+def test_results_do_not_depend_on_input_order(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from acctflow.operators.financials import monthly_financials
+    from acctflow.sources.load import load_sources
+    from acctflow.sources.readers import read_sources
+
+    from compare import same_rows
+
+    raw = read_sources(spark, odd_dir)
+    shuffled = {t: df.repartition(7).orderBy(F.rand(5)).repartition(3) for t, df in raw.items()}
+    a, b = load_sources(raw), load_sources(shuffled)
+    ok, msg = same_rows([tuple(r) for r in a.counts().collect()], [tuple(r) for r in b.counts().collect()])
+    assert ok, msg
+    fa = monthly_financials(a.accounts, a.billing, a.support)
+    fb = monthly_financials(b.accounts, b.billing, b.support)
+    ok, msg = same_rows([tuple(r) for r in fa.collect()], [tuple(r) for r in fb.collect()])
+    assert ok, msg
