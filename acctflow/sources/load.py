@@ -178,20 +178,30 @@ def load_sources(raw: dict[str, DataFrame]) -> LoadedSources:
     return LoadedSources(classified, accounts, billing, support)
 
 
+def fill_missing_ids(df: DataFrame, id_col: str) -> DataFrame:
+    """Give rows with a null id a new id above every existing one, unique within the table.
+
+    New ids are the greatest existing id plus a unique increasing row number
+    (``monotonically_increasing_id``), so no sort or extra pass is needed; they
+    are not contiguous. Use ``assign_row_ids`` where the ids must follow a
+    stated order without gaps. Run this over a materialised input so a retried
+    task numbers its rows the same way.
+    """
+    top = df.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
+    new_id = top + 1 + F.monotonically_increasing_id()
+    return df.withColumn(id_col, F.coalesce(F.col(id_col), new_id))
+
+
 def typed_billing(kept: DataFrame) -> DataFrame:
     """Kept billing rows as a typed table: the invoice date as a date, every row with an id."""
-    ordered = assign_row_ids(kept.select(*BILLING_COLUMNS), "transaction_id",
-                             ["loaded_at", "client_id", "transaction_date", "monthly_fee",
-                              "operational_cost", "payment_status"])
-    return ordered.withColumn("transaction_date", iso_date("transaction_date"))
+    filled = fill_missing_ids(kept.select(*BILLING_COLUMNS), "transaction_id")
+    return filled.withColumn("transaction_date", iso_date("transaction_date"))
 
 
 def typed_support(kept: DataFrame) -> DataFrame:
     """Kept support rows as a typed table: the record date as a date, every row with an id."""
-    ordered = assign_row_ids(kept.select(*SUPPORT_COLUMNS), "log_id",
-                             ["loaded_at", "client_id", "log_date", "tickets_opened",
-                              "sla_met_flag", "csat_score"])
-    return ordered.withColumn("log_date", iso_date("log_date"))
+    filled = fill_missing_ids(kept.select(*SUPPORT_COLUMNS), "log_id")
+    return filled.withColumn("log_date", iso_date("log_date"))
 
 
 def _sql_order(columns: list[str], first: str | None) -> str:

@@ -78,3 +78,13 @@ def test_payload_csv_round_trip_keeps_text(spark, odd_dir):
     ok, msg = same_rows(got, expected)
     assert ok, msg
     assert [r[0] for r in got] == [r[0] for r in expected]
+
+
+def test_typed_sources_have_unique_ids(spark, odd_dir):
+    from acctflow.plans.batch import stage_sources
+    stored = stage_sources(spark, odd_dir)
+    for df, key in ((stored.billing, "transaction_id"), (stored.support, "log_id")):
+        assert df.where(F.col(key).isNull()).count() == 0
+        assert df.select(key).distinct().count() == df.count()
+    raw = read_sources(spark, odd_dir)
+    assert raw["billing_events"].where(F.col("transaction_id").isNull()).count() > 0
