@@ -8,7 +8,8 @@ factor boundaries. Every factor is at least ``window`` words long.
 
 Looking up every block of a large corpus would move many times its size. Blocks can only
 repeat where a winnowed anchor (the smallest gram hash of every stretch of a window) repeats,
-so the index holds only blocks around anchors that several documents share.
+so the index holds only blocks around anchors that several different texts share. Exact copies
+are settled before that, by a digest of the whole text.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from acctflow.llm.storage import stored
 from acctflow.llm.words import as_bytes, covered, hash_windows, hash_words, winnow
 
 
+#: In place of a first word: the whole text has an earlier copy.
+WHOLE = 0xFFFFFFFF
+
+
 def _words(text: bytes | None) -> list[bytes]:
     return text.split() if text else []
 
@@ -56,36 +61,49 @@ def _explode_anchors(texts: DataFrame, window: int) -> DataFrame:
             found = [np.unique(_anchors(hash_words(_words(t)), window)[0]) for t in batch["text"]]
             yield pd.DataFrame(
                 {
-                    "id": np.repeat(batch["id"].to_numpy(), [len(f) for f in found]),
+                    "mark": np.repeat(batch["mark"].to_numpy(), [len(f) for f in found]),
                     "anchor": np.concatenate([*found, np.empty(0, dtype=np.uint64)]).view(np.int64),
                 }
             )
 
-    return texts.select("id", "text").mapInPandas(find, "id long, anchor long")
+    return texts.select("mark", "text").mapInPandas(find, "mark long, anchor long")
 
 
-def _explode_blocks(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
+def _explode_blocks(texts: DataFrame, window: int) -> DataFrame:
     """``place`` is a block's first word, below 32 bits of its text's hash that tell apart rows with one id."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row_id, mark, text, anchors in zip(batch["id"], batch["mark"], batch["text"], batch["anchors"]):
                 at, blocks = _blocks_near(hash_words(_words(text)), np.asarray(anchors, dtype=np.int64).view(np.uint64), window)
-                yield pd.DataFrame({"id": row_id, "place": (np.int64(mark) << 32) | at, "block": blocks.view(np.int64)})
+                yield pd.DataFrame({"id": row_id, "place": _place(mark) | at, "block": blocks.view(np.int64)})
+
+    return texts.select("id", "mark", "text", "anchors").mapInPandas(find, "id long, place long, block long")
+
 
-    near = texts.join(shared, "id").select("id", "mark", "text", "anchors")
-    return near.mapInPandas(find, "id long, place long, block long")
+def _place(mark: int) -> int:
+    return int(mark) >> 32 << 32
 
 
 def factor_documents(texts: DataFrame, window: int) -> DataFrame:
-    """``id, places``: where each document's blocks begin that a smaller id holds too; other documents have no row."""
+    """``id, places``: where each document's blocks begin that a smaller id holds too; other documents have no row.
+
+    texts has ``id``, ``text`` and two hashes of the text, ``mark`` and ``mark2``. A copy of a whole
+    text with a smaller id has the one place ``WHOLE``.
+    """
+    ids = texts.select("id", "mark", "mark2").distinct()
+    firsts = ids.groupBy("mark", "mark2").agg(F.min("id").alias("id"))
+    copies = ids.join(firsts, ["id", "mark", "mark2"], "left_anti")  # by id too, so copies spread over tasks
+    whole = copies.select("id", F.array(F.expr("shiftleft(shiftright(mark, 32), 32)") + WHOLE).alias("places"))
+
     anchors = _explode_anchors(texts, window)
-    repeated = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
-    shared = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    blocks = stored(_explode_blocks(texts, shared, window))
+    repeated = anchors.groupBy("anchor").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high").select("anchor")
+    shared = anchors.join(repeated, "anchor").groupBy("mark").agg(F.collect_set("anchor").alias("anchors"))
+    near = texts.join(firsts.join(shared, "mark"), ["id", "mark", "mark2"])
+    blocks = stored(_explode_blocks(near, window))
     first = blocks.groupBy("block").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("block", "first")
-    later = blocks.join(first, "block").where("first < id")
-    return later.groupBy("id").agg(F.collect_list("place").alias("places"))
+    later = blocks.join(first, "block").where("first < id").groupBy("id").agg(F.collect_list("place").alias("places"))
+    return later.unionByName(whole).groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -105,15 +123,19 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             gone = 0
             if found is not None:
                 found = np.asarray(found, dtype=np.int64)
-                mask = covered(found[found >> 32 == mark] & 0xFFFFFFFF, window, len(words))
+                starts = found[found >> 32 == mark >> 32] & 0xFFFFFFFF
+                if WHOLE in starts:
+                    mask = np.full(len(words), len(words) >= window)
+                else:
+                    mask = covered(starts, window, len(words))
                 gone = int(mask.sum())
                 words = [w for w, g in zip(words, mask) if not g]
             rows.append((b" ".join(words).decode("utf-8", "replace"), len(words) + gone, gone))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     row_id, text = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), F.coalesce("text", F.lit(""))
-    mark = F.hash(text)
-    texts = docs.select(row_id.alias("id"), mark.alias("mark"), as_bytes(text).alias("text"))
+    mark = F.xxhash64(text)
+    texts = docs.select(row_id.alias("id"), mark.alias("mark"), F.xxhash64(F.lit(1), text).alias("mark2"), as_bytes(text).alias("text"))
     rows = docs.select(F.struct("*").alias("row"), row_id.alias("id"), mark.alias("mark"), as_bytes(text).alias("text"))
     out = rows.join(factor_documents(texts, window), "id", "left").select("row", cut("text", "mark", "places").alias("cut"))
     new = ["text", "n_words", "n_removed"]
