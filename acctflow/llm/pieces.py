@@ -58,12 +58,15 @@ class PieceTable:
         return cls(pieces, {p: rank[source.get_score(i)] for p, i in pieces.items()}, byte_ids, texts)
 
     def word_pattern(self) -> str:
-        """Words as runs that no piece crosses: spaces lead a word, other blanks stand alone."""
-        joined = "".join(p for p in self.ids if len(p) > 1)
-        if any(SPACE in p.lstrip(SPACE) for p in self.ids):
+        """Words as runs that no piece crosses: spaces lead a word, and letters part from other characters if no piece mixes them."""
+        joined = [p for p in self.ids if len(p) > 1]
+        if any(SPACE in p.lstrip(SPACE) for p in joined):
             raise ValueError("pieces with a space inside are not supported")
-        alone = "".join(c for c in "\n\t\r" if c not in joined)
-        return f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+        letters = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
+        mixed = re.compile(f"[{letters}][^{letters}]|[^{letters}{SPACE}][{letters}]")
+        if any(mixed.search(p) for p in joined):
+            return f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+        return f"{SPACE}*[{letters}]+|{SPACE}*[^{SPACE}{letters}]+|{SPACE}+"
 
     def ids_of(self, piece: str) -> list[int]:
         found = self.ids.get(piece)
@@ -109,16 +112,11 @@ def _lattice(words: DataFrame, table: PieceTable, spark: SparkSession) -> DataFr
     merges = [(p, r) for p, r in table.ranks.items() if 1 < len(p) <= MASK_CHARS]
     longest = max((len(p) for p, _ in merges), default=1)
     pieces = spark.createDataFrame(merges or [("", 0)], "piece string, rank int")
-    spans = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), F.length("word") - 2),
-            lambda i: F.transform(F.sequence(F.lit(2), F.least(F.lit(longest), F.length("word") - i)), lambda n: F.struct(i.alias("at"), n.alias("size"))),
-        )
-    )
     keys = words.columns
     edges = (
         words.where(F.length("word").between(2, MASK_CHARS))
-        .select(*keys, F.inline(spans))
+        .select(*keys, F.explode(F.sequence(F.lit(0), F.length("word") - 2)).alias("at"))
+        .select(*keys, "at", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), F.length("word") - F.col("at")))).alias("size"))
         .withColumn("piece", F.substring(F.col("word"), F.col("at") + 1, F.col("size")))
         .join(F.broadcast(pieces), "piece")  # the vocabulary: its size is fixed by the model
         .select(*keys, (F.col("rank").cast("long") * 4096 + F.col("at") * 64 + F.col("size")).alias("edge"))
@@ -175,10 +173,11 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         known: dict[str, list[int]] = {}
         for word, cuts in zip(segments["word"], segments["cuts"]):
             ids, start = [], 0
-            for end in range(1, len(word) + 1):
-                if cuts >> end & 1:
-                    ids += table.ids_of(word[start:end])
-                    start = end
+            cuts &= -2  # without the word's start
+            while cuts:
+                end = (cuts & -cuts).bit_length() - 1
+                ids += table.ids_of(word[start:end])
+                start, cuts = end, cuts & (cuts - 1)
             known[word] = ids
         find, rows = re.compile(pattern).findall, []
         for text in texts["text"]:
