@@ -84,8 +84,9 @@ def score_cross_entropy(docs: DataFrame, targets: DataFrame) -> DataFrame:
     target text the target model gives every byte an even chance. Repeated rows count and are scored
     each; a null doc_id is never a target.
     """
+    # The target corpus grows with the documents, so its ids are merged in at every size, never broadcast.
     marks = targets.select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    table = count_trigrams(docs.select("doc_id", "text").join(marks, "doc_id", "left")).toPandas().sort_values("code")
+    table = count_trigrams(docs.select("doc_id", "text").join(marks.hint("merge"), "doc_id", "left")).toPandas().sort_values("code")
     codes = table["code"].to_numpy(dtype=np.int64)
     losses = np.stack([-log_probabilities(codes, table[c].to_numpy(dtype=float)) for c in ("n_target", "n_all")]).astype(np.float32)
 
