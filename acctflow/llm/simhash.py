@@ -63,7 +63,7 @@ class BKTree:
                 found.append(node)
             children = self.children[node]
             if children:
-                open_nodes += [children[d] for d in range(max(1, away - radius), away + radius + 1) if d in children]
+                open_nodes += [children[d] for d in range(max(0, away - radius), away + radius + 1) if d in children]
         return found
 
     def add(self, value: int) -> None:
