@@ -18,6 +18,12 @@ from pyspark.sql import SparkSession
 WAREHOUSE_CONF = "spark.acctflow.warehouse"
 
 
+def require_shared(spark: SparkSession, setting: str) -> None:
+    """On a cluster, files under an unset (machine-local) folder would be missing on other machines."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {setting} to a folder that the driver and all executors share")
+
+
 def warehouse_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
@@ -39,6 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        require_shared(spark, "spark.checkpoint.dir")
     target = configured or warehouse_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()

@@ -22,7 +22,7 @@ REVENUE_DROP_PERCENT = 85
 # Contract tier codes used by the forecast; any other tier text is 1.
 TIER_CODES = {"Enterprise": 3, "Mid-Market": 2, "SMB": 1}
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col_of(c: str | Column) -> Column:

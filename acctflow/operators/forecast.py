@@ -116,6 +116,9 @@ def chronological_split_metrics(training: DataFrame, fraction: float = TRAIN_FRA
         "test_rows", "naive_rmse", "naive_r2", "naive_mape_pct")
 
 
+ROWS_PER_PARTITION = 25_000
+
+
 def forest_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED,
                     max_depth: int = FOREST_MAX_DEPTH, max_bins: int = FOREST_MAX_BINS) -> Pipeline:
     assembler = VectorAssembler(inputCols=PREDICTOR_COLUMNS, outputCol="features", handleInvalid="keep")
@@ -128,8 +131,16 @@ def forest_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED,
 
 
 def fit_forest(train: DataFrame, **params) -> PipelineModel:
-    """Fit the forest on training rows (predictors and label)."""
-    return forest_pipeline(**params).fit(train.select(*PREDICTOR_COLUMNS, LABEL_COLUMN))
+    """Fit the forest on training rows (predictors and label).
+
+    The bootstrap draws rows by partition and place, so the rows are dealt by client and month
+    into a number of partitions set by their count alone, and sorted there: the same rows give
+    the same forest whatever the cluster.
+    """
+    n = 1 + train.count() // ROWS_PER_PARTITION
+    keys = ["client_id", "ym_month"]
+    dealt = train.repartition(n, *keys).sortWithinPartitions(*keys, *PREDICTOR_COLUMNS, LABEL_COLUMN)
+    return forest_pipeline(**params).fit(dealt.select(*PREDICTOR_COLUMNS, LABEL_COLUMN))
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
@@ -221,10 +232,11 @@ def labelled_with_next_month(features: DataFrame) -> DataFrame:
         "client_id", "ym_month", "label_month", *PREDICTOR_COLUMNS, LABEL_COLUMN)
 
 
-def backtest_cutoffs(labelled: DataFrame, count: int) -> list[str]:
-    """The last ``count`` months that have labelled rows (one value per month: bounded by the span)."""
+def backtest_cutoffs(labelled: DataFrame) -> list[str]:
+    """Every month with labelled rows that some row's label was known before (one value per month: bounded by the span)."""
+    first_known = labelled.agg(F.min("label_month")).first()[0]
     months = sorted(r[0] for r in labelled.select("ym_month").distinct().collect())
-    return months[-count:]
+    return [m for m in months if first_known is not None and first_known < m]
 
 
 def backtest_at(labelled: DataFrame, cut: str, **params) -> tuple[DataFrame, DataFrame]:

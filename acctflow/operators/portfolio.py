@@ -274,8 +274,8 @@ def revenue_bridge(financials: DataFrame) -> DataFrame:
     bounds = financials.agg(F.min("ym_month").alias("lo"), F.max("ym_month").alias("hi"))
     # The calendar holds one row per month of the span: bounded by its length in months.
     calendar = bounds.select(F.explode(F.sequence(
-        F.add_months(_month_date(F.col("lo")), 1), _month_date(F.col("hi")),
-        F.expr("INTERVAL 1 MONTH"))).alias("d")).select(_month_text(F.col("d")).alias("month"))
+        _month_date(F.col("lo")), _month_date(F.col("hi")), F.expr("INTERVAL 1 MONTH"))).alias("d"), "lo")
+    calendar = calendar.select(_month_text(F.col("d")).alias("month"), "lo").where("month > lo").drop("lo")
     joined = calendar.join(parts, "month", "left")
     return joined.select(
         F.col("month").alias("ym_month"),
@@ -285,6 +285,39 @@ def revenue_bridge(financials: DataFrame) -> DataFrame:
     )
 
 
+def client_tier_changes(updates: DataFrame) -> DataFrame:
+    """Clients delivered with at least two different contract tiers; rows without a tier don't count."""
+    order = F.struct("loaded_at", "update_id")
+    w = Window.partitionBy("client_id").orderBy("loaded_at", "update_id")
+    rows = updates.where(F.col("contract_tier").isNotNull()).select(
+        "client_id", "contract_tier", "loaded_at", "update_id", F.lag("contract_tier").over(w).alias("before"))
+    return rows.groupBy("client_id").agg(
+        F.min_by("contract_tier", order).alias("first_tier"),
+        F.max_by("contract_tier", order).alias("current_tier"),
+        F.max(F.when(F.col("before") != F.col("contract_tier"), F.col("loaded_at"))).alias("last_changed_at"),
+    ).where(F.col("last_changed_at").isNotNull())
+
+
+def cohort_retention(financials: DataFrame) -> DataFrame:
+    """Clients and revenue left of each cohort (clients by first billed month) in every later month of the table."""
+    cents = double_to_cents("gross_revenue")
+    own = financials.select("client_id", "ym_month", cents.alias("c"),
+                            F.min("ym_month").over(Window.partitionBy("client_id")).alias("cohort_month"))
+    cells = own.groupBy("cohort_month", "ym_month").agg(F.count("*").alias("active_clients"), F.sum("c").alias("revenue_c"))
+    # From here on there is one row per pair of months.
+    start = cells.where("cohort_month = ym_month").select(
+        "cohort_month", F.col("active_clients").alias("cohort_clients"), F.col("revenue_c").alias("start_c"))
+    months = cells.agg(F.sort_array(F.collect_set("ym_month"))).scalar()
+    grid = start.withColumn("months", months).withColumn("ym_month", F.explode("months")).where("ym_month >= cohort_month")
+    active, revenue = F.coalesce("active_clients", F.lit(0)), F.coalesce("revenue_c", F.lit(0))
+    return grid.join(cells, ["cohort_month", "ym_month"], "left").select(
+        "cohort_month", "ym_month",
+        F.months_between(_month_date(F.col("ym_month")), _month_date(F.col("cohort_month"))).cast("int").alias("months_since"),
+        "cohort_clients", active.cast("bigint").alias("active_clients"), cents_to_double(revenue).alias("revenue"),
+        (active / F.col("cohort_clients")).alias("client_retention"),
+        F.try_divide(revenue.cast("double"), F.col("start_c").cast("double")).alias("revenue_retention"))
+
+
 def gap_months(financials: DataFrame) -> DataFrame:
     """Calendar months without a billed row strictly between two billed months of a client."""
     w = Window.partitionBy("client_id").orderBy("ym_month")

@@ -58,7 +58,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
         # A transient copy: each task writes one file per month it holds, with no extra shuffle.
         writer = df.sortWithinPartitions(partition_by).write.mode("errorifexists").partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def loaded(spark: SparkSession, data_dir: str) -> LoadedSources:
@@ -76,14 +76,15 @@ def features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def by_partition_value(df: DataFrame, column: str) -> DataFrame:
-    """Range-partition on the output partition column before a partitioned write.
+    """Range-partition on the output partition column, then client and row, before a partitioned write.
 
-    Each task then holds a few whole months (a month may span neighbouring
-    tasks), so the write opens about one file per task instead of one per task
-    and month. Used for the stored tables, which are read many times; the range
-    bounds cost one sampling pass over the input.
+    Each task then holds a slice of one or two months: a large month is written by
+    many tasks, and a task opens one or two files instead of one per month. A client
+    with very many rows in a month is cut by the rows' hashes. The range bounds cost
+    one sampling pass over the input.
     """
-    return df.repartitionByRange(column).sortWithinPartitions(column)
+    finer = ["client_id", F.xxhash64(*df.columns)] if "client_id" in df.columns else [F.xxhash64(*df.columns)]
+    return df.repartitionByRange(column, *finer).sortWithinPartitions(column)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -93,8 +94,9 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
-def read_fact(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_back(path: str, written: DataFrame) -> DataFrame:
+    """Read a stored table with the schema it was written with, so that an empty one reads as empty."""
+    return written.sparkSession.read.schema(written.schema).parquet(path)
 
 
 @dataclass
@@ -120,19 +122,20 @@ def stage_sources(spark: SparkSession, data_dir: str, root: str | None = None) -
         "ym_month", F.date_format("transaction_date", "yyyy-MM"))
     support = typed_support(kept["support_logs"]).withColumn(
         "ym_month", F.date_format("log_date", "yyyy-MM"))
+    quarantine, counts = quarantine_rows(classified), outcome_counts(classified)
     run_together([
         lambda: write_table(kept["accounts"], f"{root}/sources/accounts"),
         lambda: write_table(billing, f"{root}/sources/billing_events", "ym_month"),
         lambda: write_table(support, f"{root}/sources/support_logs", "ym_month"),
-        lambda: write_table(quarantine_rows(classified), f"{root}/quarantine"),
-        lambda: write_table(outcome_counts(classified), f"{root}/load_counts"),
+        lambda: write_table(quarantine, f"{root}/quarantine"),
+        lambda: write_table(counts, f"{root}/load_counts"),
     ])
     return StoredSources(
         root=root,
-        counts=spark.read.parquet(f"{root}/load_counts"),
-        accounts=spark.read.parquet(f"{root}/sources/accounts"),
-        billing=spark.read.parquet(f"{root}/sources/billing_events"),
-        support=spark.read.parquet(f"{root}/sources/support_logs"),
+        counts=read_back(f"{root}/load_counts", counts),
+        accounts=read_back(f"{root}/sources/accounts", kept["accounts"]),
+        billing=read_back(f"{root}/sources/billing_events", billing),
+        support=read_back(f"{root}/sources/support_logs", support),
     )
 
 
@@ -144,7 +147,7 @@ def stage_financials(spark: SparkSession, data_dir: str, root: str | None = None
     fin = monthly_financials(sources.accounts, sources.billing, sources.support)
     path = f"{root}/monthly_financials"
     write_table(fin, path, "ym_month")
-    return read_fact(spark, path, FINANCIALS_COLUMNS)
+    return read_back(path, fin).select(*FINANCIALS_COLUMNS)
 
 
 def stage_features(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -154,5 +157,6 @@ def stage_features(spark: SparkSession, data_dir: str, root: str | None = None,
     fin = financials if financials is not None else stage_financials(spark, data_dir, root)
     write_table(cleaning_audit(fin), f"{root}/cleaning_audit")
     path = f"{root}/monthly_features"
-    write_table(monthly_features(fin), path, "ym_month")
-    return read_fact(spark, path, FEATURES_COLUMNS)
+    features = monthly_features(fin)
+    write_table(features, path, "ym_month")
+    return read_back(path, features).select(*FEATURES_COLUMNS)

@@ -8,6 +8,9 @@ what they stored, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -327,48 +330,69 @@ def next_month_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.next_month_forecast(features, run.model)
 
 
-def forest_backtest_job(spark: SparkSession, data_dir: str, cutoffs: int = 3) -> DataFrame:
-    """Refit at each of the last cut-off months on rows labelled before it; score that month."""
+BACKTEST_COLUMNS = ("cutoff_month string, train_rows bigint, test_rows bigint, naive_rmse double, "
+                    "model_rmse double, improvement_pct double")
+
+
+def forest_backtest_job(spark: SparkSession, data_dir: str, at_once: int = 4) -> DataFrame:
+    """Refit at every cut-off month on rows labelled before it; score that month. Some fits run side by side."""
     labelled = materialize(fc.labelled_with_next_month(features_frame(spark, data_dir)))
-    parts = []
-    for cut in fc.backtest_cutoffs(labelled, cutoffs):
+
+    def score(cut: str) -> tuple:
         train, scored = fc.backtest_at(labelled, cut)
-        naive = fc.regression_metrics(scored, fc.LABEL_COLUMN, "gross_revenue").select(
-            F.col("rmse").alias("naive_rmse"))
-        model = fc.regression_metrics(scored, fc.LABEL_COLUMN, "prediction")
-        naive_rmse = naive.agg(F.first("naive_rmse")).scalar()
-        parts.append(materialize(model.select(
-            F.lit(cut).alias("cut_month"),
-            train.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("train_rows"),
-            F.col("n").alias("test_rows"),
-            F.round(naive_rmse, 2).alias("naive_rmse"),
-            F.round("rmse", 2).alias("model_rmse"),
-            F.round(F.when(naive_rmse != 0, (naive_rmse - F.col("rmse")) / naive_rmse * 100), 2)
-            .alias("improvement_pct"),
-        )))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        squared = lambda guess: F.sqrt(F.avg(F.pow(F.col(guess) - F.col(fc.LABEL_COLUMN), 2)))
+        n, naive, model = scored.agg(F.count("*"), squared("gross_revenue"), squared("prediction")).first()
+        gain = round(100 * (naive - model) / naive, 2) if naive else None
+        return cut, train.count(), n, round(naive, 2), round(model, 2), gain
+
+    with ThreadPoolExecutor(at_once) as pool:
+        rows = list(pool.map(score, fc.backtest_cutoffs(labelled)))
+    return spark.createDataFrame(rows, BACKTEST_COLUMNS)
 
 
 def portfolio_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """KPIs, model metrics and the sizes of the forecast and insight lists, from one read of the features."""
+    """KPIs, model metrics, forecast and both insight lists, one row per figure, from one read of the features.
+
+    Figures that depend on the fitted model are in ``model_value``, all others in ``value``.
+    """
     features = _feat(spark, data_dir)
     run = _holdout_run(spark, data_dir, materialize(fc.training_rows(features)))
-    kpis = pf.portfolio_kpis(features)
     metrics = fc.forecast_metrics(run.scored)
-    forecast = fc.next_month_forecast(features, run.model)
-    top = pf.top_growth_clients(features)
-    risk = pf.at_risk_clients(features)
-    count = F.count(F.lit(1))
-    return kpis.select(
-        "*",
-        *[metrics.agg(F.first(c)).scalar().alias(c) for c in metrics.columns],
-        forecast.agg(count).scalar().alias("forecast_rows"),
-        top.agg(count).scalar().alias("top_growth_rows"),
-        risk.agg(count).scalar().alias("at_risk_rows"),
-    )
+    kpis = pf.portfolio_kpis(features)
+    numbers = [f.name for f in kpis.schema if f.dataType.typeName() != "string"]
+    modelled = {*metrics.columns, "predicted_next_month_rev", "forecast_diff"} - {"naive_baseline_rmse"}
+
+    def figures(section: str, df: DataFrame, measures: list[str]) -> DataFrame:
+        nothing = F.lit(None).cast("double")
+        cells = [F.struct(F.lit(m).alias("measure"),
+                          (nothing if m in modelled else F.col(m).cast("double")).alias("value"),
+                          (F.col(m).cast("double") if m in modelled else nothing).alias("model_value"))
+                 for m in measures]
+        client = F.col("client_id") if "client_id" in df.columns else F.lit(None).cast("string")
+        return df.select(F.lit(section).alias("section"), client.alias("client_id"), F.inline(F.array(*cells)))
+
+    parts = [
+        figures("kpi", kpis, numbers),
+        figures("model", metrics, metrics.columns),
+        figures("forecast", fc.next_month_forecast(features, run.model),
+                ["gross_revenue", "churn_risk_flag", "predicted_next_month_rev", "forecast_diff"]),
+        figures("top_growth", pf.top_growth_clients(features), ["gross_revenue", "mom_growth_pct"]),
+        figures("at_risk", pf.at_risk_clients(features), ["gross_revenue", "avg_csat", "sla_breaches", "mom_growth_pct"]),
+    ]
+    latest = pf.latest_snapshot(features).select("client_id", "client_name", "industry")
+    month = features.agg(F.max("ym_month")).scalar()
+    return reduce(DataFrame.unionByName, parts).join(latest, "client_id", "left").select(
+        "section", "client_id", "measure", month.alias("latest_month"), "client_name", "industry", "value", "model_value")
+
+
+def client_tier_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients whose master row arrived again with another contract tier: first and current tier, last change."""
+    return pf.client_tier_changes(spark.read.parquet(f"{data_dir}/account_updates.parquet"))
+
+
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients of each first-billed month still bill, and how much of their starting revenue remains."""
+    return pf.cohort_retention(_fin(spark, data_dir))
 
 
 # Incremental refresh -------------------------------------------------------------------------

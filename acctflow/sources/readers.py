@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +38,22 @@ def apply_defaults(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one raw feed; the file's own footer says which columns were delivered."""
-    return apply_defaults(spark.read.parquet(path), table)
+    """Read one raw feed; each file's own footer says which columns were delivered in it.
+
+    Files are grouped by the default columns they lack, so a folder becomes one scan per
+    kind of file. Footers are read side by side from driver threads.
+    """
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    if len(files) < 2:
+        return apply_defaults(whole, table)
+    with ThreadPoolExecutor(16) as pool:
+        columns = list(pool.map(lambda f: frozenset(spark.read.parquet(f).columns), files))
+    kinds: dict[frozenset, list[str]] = {}
+    for file, present in zip(files, columns):
+        kinds.setdefault(present, []).append(file)
+    parts = [apply_defaults(spark.read.parquet(*group), table) for group in kinds.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -31,7 +31,7 @@ def test_percent_of_cents(spark):
 
 def test_backtest_has_no_leakage(spark, small_dir):
     labelled = materialize(fc.labelled_with_next_month(features_frame(spark, small_dir)))
-    for cut in fc.backtest_cutoffs(labelled, 2):
+    for cut in fc.backtest_cutoffs(labelled)[-2:]:
         train = labelled.where(F.col("label_month") < cut)
         assert train.where(F.col("label_month") >= cut).count() == 0
         assert train.agg(F.max("ym_month")).first()[0] < cut

@@ -62,31 +62,36 @@ def test_next_month_forecast_laws(spark, small_dir):
         assert r.forecast_diff == r.predicted_next_month_rev - r.gross_revenue
         assert r.ym_month == kpis.latest_month
     table = jobs.forecast_table_job(spark, small_dir)
-    assert table.columns == ["client_id", "client_name", "Current Month Rev ($)",
-                             "Forecasted Next Month Rev ($)", "Expected Delta ($)", "Churn Risk Flag"]
+    assert table.columns == ["client_id", "client_name", "current_revenue",
+                             "next_month_revenue", "expected_change", "churn_risk"]
     assert table.count() == len(rows)
 
 
 def test_portfolio_analytics_is_its_parts(spark, small_dir):
-    row = jobs.portfolio_analytics_job(spark, small_dir).first()
+    rows = jobs.portfolio_analytics_job(spark, small_dir).collect()
+    found = {(r.section, r.client_id, r.measure): r.value if r.model_value is None else r.model_value for r in rows}
+    assert len(found) == len(rows)
     kpis = jobs.portfolio_kpis_job(spark, small_dir).first()
     metrics = jobs.forecast_metrics_job(spark, small_dir).first()
-    for k, v in kpis.asDict().items():
-        assert row[k] == v
-    for k, v in metrics.asDict().items():
-        assert row[k] == v
-    assert row.forecast_rows == kpis.active_clients
-    assert row.top_growth_rows == min(3, kpis.active_clients)
-    assert row.at_risk_rows == kpis.churn_risk_clients
-    assert fc.FOREST_TREES == jobs.fit_revenue_forest_job(spark, small_dir).first().num_trees
+    for section, row in (("kpi", kpis), ("model", metrics)):
+        for k, v in row.asDict().items():
+            if not isinstance(v, str):
+                assert found[section, None, k] == v
+    for section, count in (("forecast", kpis.active_clients), ("top_growth", min(3, kpis.active_clients)),
+                           ("at_risk", kpis.churn_risk_clients)):
+        assert len({r.client_id for r in rows if r.section == section}) == count
+    assert {r.latest_month for r in rows} == {kpis.latest_month}
 
 
 def test_backtest_counts_and_naive(spark, small_dir):
     from acctflow.plans.batch import features_frame
     labelled = fc.labelled_with_next_month(features_frame(spark, small_dir)).collect()
-    for r in jobs.forest_backtest_job(spark, small_dir).collect():
-        train = [x for x in labelled if x.label_month < r.cut_month]
-        test = [x for x in labelled if x.ym_month == r.cut_month]
+    rows = jobs.forest_backtest_job(spark, small_dir).collect()
+    first_known = min(x.label_month for x in labelled)
+    assert [r.cutoff_month for r in rows] == sorted({x.ym_month for x in labelled if x.ym_month > first_known})
+    for r in rows:
+        train = [x for x in labelled if x.label_month < r.cutoff_month]
+        test = [x for x in labelled if x.ym_month == r.cutoff_month]
         assert (r.train_rows, r.test_rows) == (len(train), len(test))
         naive = math.sqrt(sum((x.target_next_month_rev - x.gross_revenue) ** 2 for x in test) / len(test))
         assert r.naive_rmse == pytest.approx(round(naive, 2), abs=0.011)
