@@ -52,7 +52,7 @@ class LineRuns:
         """Add a batch of ``h1, h2, id``; its ids must all be smaller than those of earlier batches."""
         settled = self.settled()
         if settled is not None:
-            lines = lines.join(settled.select(*KEY).hint("merge"), KEY, "left_anti")
+            lines = lines.join(stored(settled.select(*KEY)).hint("merge"), KEY, "left_anti")
         own = lines.groupBy(*KEY, "id").agg(F.lit(1).alias("n")).groupBy(*KEY)
         self._add_run(own.agg(F.sum("n").alias("n_docs"), F.max("id").alias("keeper")), 0)
 
@@ -81,7 +81,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     runs = LineRuns(min_docs)
     for k in range(len(set(bounds)) + 1):
         runs.add(lines.where(F.col("batch") == k).select(*KEY, "id"))
-    repeated = runs.settled().select(*KEY, "keeper")
+    repeated = stored(runs.settled().select(*KEY, "keeper"))  # so that adaptive execution can split the join of a very common line
     dropped = (
         lines.join(repeated.hint("merge"), KEY)
         .where("id < keeper")

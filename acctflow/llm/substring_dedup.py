@@ -102,6 +102,7 @@ def factor_documents(texts: DataFrame, window: int) -> DataFrame:
     near = texts.join(firsts.join(shared, "mark"), ["id", "mark", "mark2"])
     blocks = stored(_explode_blocks(near, window))
     first = blocks.groupBy("block").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("block", "first")
+    first = stored(first)  # so that adaptive execution can split the join of a block that very many documents hold
     later = blocks.join(first, "block").where("first < id").groupBy("id").agg(F.collect_list("place").alias("places"))
     return later.unionByName(whole).groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
 
