@@ -93,15 +93,15 @@ def shard_links(values: list[int], radius: int) -> list[tuple[int, int]]:
 
 
 def fingerprint_documents(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``print`` (the fingerprint as a signed long) of every row."""
+    """``doc_id``, ``mark`` (a hash of the text) and ``print`` (the fingerprint as a signed long) of every row."""
 
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.array([simhash(t, shingle) for t in batch["text"]], dtype=np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "print": values})
+            yield batch[["doc_id", "mark"]].assign(print=values)
 
-    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), as_bytes("text").alias("text"))
-    return texts.mapInPandas(prints, "doc_id string, print long").withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("mark"), as_bytes("text").alias("text"))
+    return texts.mapInPandas(prints, "doc_id string, mark long, print long").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -128,6 +128,14 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return shards.where(F.size("prints") > 1).select("prints").mapInPandas(link, "a long, b long")
 
 
+def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``print`` and ``root`` for every distinct fingerprint; those linked directly or over others share a root."""
+    # Copies meet here: one row stands for each distinct fingerprint from now on.
+    distinct = prints.select("print").distinct()
+    roots = component_roots(near_fingerprints(distinct, max_bits))
+    return stored(distinct.join(roots, distinct["print"] == roots["node"], "left").select("print", F.coalesce("root", "print").alias("root")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of docs (``doc_id`` long, ``text``).
 
@@ -137,17 +145,26 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
     doc_id counts as no id, and a component of such rows alone has a null component_id.
     """
     prints = stored(fingerprint_documents(docs, shingle))
-    # Copies meet here: one row stands for each distinct fingerprint from now on.
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    roots = component_roots(near_fingerprints(distinct, max_bits))
-    known = stored(distinct.join(roots, distinct["print"] == roots["node"], "left").select("print", "first", F.coalesce("root", "print").alias("root")))
-    lowest = known.groupBy("root").agg(F.min("first").alias("component_id"))
+    known = fingerprint_groups(prints, max_bits)
+    first = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    lowest = first.join(known, "print").groupBy("root").agg(F.min("first").alias("component_id"))
     components = known.join(lowest, "root").select("print", "component_id")
     return prints.join(components, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents without those that are near copies of one with a smaller doc_id. Rows without an id stay."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle, max_bits)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One document of each group of near-duplicates: the one with the smallest doc_id, rows without an id last.
+
+    Rows that share a doc_id but not their text are documents of their own. Of rows that repeat
+    both, one stays.
+    """
+    row_id = lambda df: F.coalesce(df["doc_id"].cast("long"), F.lit(2**63 - 1))
+    prints = stored(fingerprint_documents(docs, shingle))
+    rows = prints.groupBy(row_id(prints).alias("id"), "mark", "print").agg(F.count("*").alias("n"))
+    rows = stored(rows.join(fingerprint_groups(prints, max_bits), "print").select("root", "id", "mark", "n"))
+    heads = rows.groupBy("root").agg(F.min(F.struct("id", "mark")).alias("head"))
+    is_head = F.struct("id", "mark") == F.col("head")
+    rows = rows.join(heads, "root").select("id", "mark", "n", is_head.alias("is_head"))
+    same = lambda keys: (row_id(docs) == keys["id"]) & (F.xxhash64(docs["text"]) == keys["mark"])
+    others, repeated = rows.where("not is_head or n > 1"), rows.where("is_head and n > 1")
+    return docs.join(others, same(others), "left_anti").unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))

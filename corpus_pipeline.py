@@ -29,15 +29,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, the one with the smallest id."""
     return simhash.keep_one_per_group(docs, shingle=3, max_bits=2).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents of which a twentieth or more repeats benchmark items."""
-    found = decontaminate.find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    hit = found.where(decontaminate.contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    # Whether a text is contaminated depends on nothing else, so texts are told apart by a hash, not by doc_id.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontaminate.find_benchmark_passages(texts, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    hit = found.where(decontaminate.contaminated(F.col("n_hit"), F.col("n_words"))).select(F.col("doc_id").alias("hit")).distinct()
+    return docs.join(hit, F.xxhash64(docs["text"]) == hit["hit"], "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

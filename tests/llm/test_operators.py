@@ -90,6 +90,14 @@ def test_near_duplicates(spark, docs, texts):
     assert {r.doc_id for r in simhash.keep_one_per_group(docs).collect()} == set(heads.values())
 
 
+def test_one_document_of_each_group_stays(spark, texts):
+    """Repeated ids and missing ones: neither saves a copy nor costs another text its place."""
+    a, b, c = texts[0], texts[1], texts[2]
+    rows = [(1, a), (5, a), (5, b), (5, b), (None, a), (None, c), (None, c), (7, None), (8, "")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (5, b), (None, c), (7, None)], key=str)
+
+
 def test_tree_and_shards_lose_no_link():
     rng = random.Random(3)
     values = [rng.getrandbits(64) for _ in range(20)]
