@@ -1,10 +1,9 @@
 """Portfolio views over the fact tables: latest month, KPIs, trends, mixes and rankings.
 
 Latest-month views compare ``ym_month`` with a scalar subquery over the same
-table. The jobs hand these functions a materialised fact table (a stored,
-month-partitioned table or a checkpoint), so the subquery reads stored rows
-rather than recomputing the pipeline, and on a month-partitioned table the
-comparison prunes to one partition.
+table. They take a stored fact table, where the comparison prunes to one
+month's files, or the stored ``last_rows`` of one, which hold the whole latest
+month in one row per client.
 """
 
 from __future__ import annotations
@@ -27,6 +26,15 @@ def latest_month(df: DataFrame):
     return df.agg(F.max("ym_month")).scalar()
 
 
+def last_rows(df: DataFrame) -> DataFrame:
+    """Each client's row of its own last month; the rows of the table-wide latest month are all among them.
+
+    The window has the partitioning and order that built the table, so it adds no shuffle.
+    """
+    later = F.lead("ym_month").over(Window.partitionBy("client_id").orderBy("ym_month"))
+    return df.withColumn("_later", later).where(F.col("_later").isNull()).drop("_later")
+
+
 def latest_rows(df: DataFrame, month: str | None = None) -> DataFrame:
     """Rows of the given month, by default the table-wide latest one.
 

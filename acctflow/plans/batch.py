@@ -99,6 +99,12 @@ def read_back(path: str, written: DataFrame) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path)
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``monthly_financials`` or ``monthly_features`` as the last run stored it, for views that need no rebuild."""
+    columns = {"monthly_financials": FINANCIALS_COLUMNS, "monthly_features": FEATURES_COLUMNS}[name]
+    return spark.read.parquet(f"{dataset_root(spark, data_dir)}/{name}").select(*columns)
+
+
 @dataclass
 class StoredSources:
     root: str

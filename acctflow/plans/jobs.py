@@ -74,20 +74,21 @@ def cleaning_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Portfolio views ---------------------------------------------------------------------------
 
-def _fin(spark, data_dir):
-    return materialize(financials_frame(spark, data_dir), "ym_month")
+def _last_fin(spark, data_dir):
+    """What latest-month views read of the financials: one row per client."""
+    return materialize(pf.last_rows(financials_frame(spark, data_dir)))
 
 
-def _feat(spark, data_dir):
-    return materialize(features_frame(spark, data_dir), "ym_month")
+def _last_feat(spark, data_dir):
+    return materialize(pf.last_rows(features_frame(spark, data_dir)))
 
 
 def latest_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.latest_snapshot(_feat(spark, data_dir))
+    return pf.latest_snapshot(_last_feat(spark, data_dir))
 
 
 def portfolio_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.portfolio_kpis(_feat(spark, data_dir))
+    return pf.portfolio_kpis(_last_feat(spark, data_dir))
 
 
 def revenue_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +96,19 @@ def revenue_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def industry_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.industry_mix(_fin(spark, data_dir))
+    return pf.industry_mix(_last_fin(spark, data_dir))
 
 
 def at_risk_clients_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.at_risk_clients(_feat(spark, data_dir))
+    return pf.at_risk_clients(_last_feat(spark, data_dir))
 
 
 def top_growth_clients_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.top_growth_clients(_feat(spark, data_dir))
+    return pf.top_growth_clients(_last_feat(spark, data_dir))
 
 
 def revenue_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.revenue_ranking(_fin(spark, data_dir))
+    return pf.revenue_ranking(_last_fin(spark, data_dir))
 
 
 def warehouse_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def client_history_job(spark: SparkSession, data_dir: str, client_id: str = DEFA
 
 
 def tier_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.tier_kpis(_feat(spark, data_dir))
+    return pf.tier_kpis(_last_feat(spark, data_dir))
 
 
 def region_revenue_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,11 +128,11 @@ def region_revenue_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_revenue_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.segment_revenue_rollup(_fin(spark, data_dir))
+    return pf.segment_revenue_rollup(_last_fin(spark, data_dir))
 
 
 def revenue_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.revenue_concentration(_fin(spark, data_dir))
+    return pf.revenue_concentration(_last_fin(spark, data_dir))
 
 
 def churn_risk_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +144,11 @@ def client_lifetime_summary_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def risk_driver_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.risk_driver_breakdown(_fin(spark, data_dir))
+    return pf.risk_driver_breakdown(_last_fin(spark, data_dir))
 
 
 def revenue_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.revenue_bridge(_fin(spark, data_dir))
+    return pf.revenue_bridge(materialize(financials_frame(spark, data_dir).select("client_id", "ym_month", "gross_revenue")))
 
 
 def gap_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,21 +168,21 @@ def support_without_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame
 # Reports -----------------------------------------------------------------------------------
 
 def executive_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.executive_report(_fin(spark, data_dir))
+    return rp.executive_report(_last_fin(spark, data_dir))
 
 
 def report_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.report_summary(rp.executive_report(_fin(spark, data_dir)))
+    return rp.report_summary(rp.executive_report(_last_fin(spark, data_dir)))
 
 
 def summary_payload_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.summary_payload(_fin(spark, data_dir))
+    return rp.summary_payload(_last_fin(spark, data_dir))
 
 
 def write_payload_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the payload as one CSV file with a header; return the file read back as text."""
     path = f"{dataset_root(spark, data_dir)}/summary_payload_csv"
-    rp.write_payload_csv(rp.summary_payload(_fin(spark, data_dir)), path)
+    rp.write_payload_csv(_last_fin(spark, data_dir), path)
     return rp.read_payload_csv(spark, path)
 
 
@@ -325,7 +326,7 @@ def forecast_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_month_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = _feat(spark, data_dir)
+    features = materialize(features_frame(spark, data_dir), "ym_month")
     run = _holdout_run(spark, data_dir, materialize(fc.training_rows(features)))
     return fc.next_month_forecast(features, run.model)
 
@@ -355,7 +356,7 @@ def portfolio_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Figures that depend on the fitted model are in ``model_value``, all others in ``value``.
     """
-    features = _feat(spark, data_dir)
+    features = materialize(features_frame(spark, data_dir), "ym_month")
     run = _holdout_run(spark, data_dir, materialize(fc.training_rows(features)))
     metrics = fc.forecast_metrics(run.scored)
     kpis = pf.portfolio_kpis(features)
@@ -392,7 +393,7 @@ def client_tier_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clients of each first-billed month still bill, and how much of their starting revenue remains."""
-    return pf.cohort_retention(_fin(spark, data_dir))
+    return pf.cohort_retention(materialize(financials_frame(spark, data_dir).select("client_id", "ym_month", "gross_revenue")))
 
 
 # Incremental refresh -------------------------------------------------------------------------
@@ -429,7 +430,7 @@ def approx_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest month's forecast per client under the dashboard's display names."""
+    """The latest month's forecast per client, with short column names."""
     return rp.forecast_table(next_month_forecast_job(spark, data_dir))
 
 

@@ -121,3 +121,10 @@ def test_history_is_ordered(feat):
     months = [r.ym_month for r in pf.client_history(feat, "A").collect()]
     assert months == ["2025-01", "2025-03", "2025-05"]
     assert pf.client_history(feat, "a").count() == 0
+
+
+def test_latest_views_need_only_each_clients_last_row(fin, feat):
+    assert {(r.client_id, r.ym_month) for r in pf.last_rows(fin).collect()} == {
+        ("A", "2025-05"), ("B", "2025-05"), ("C", "2025-04"), ("D", "2025-05")}
+    for view, table in [(pf.portfolio_kpis, feat), (pf.tier_kpis, feat), (pf.segment_revenue_rollup, fin), (rp.executive_report, fin)]:
+        assert sorted(map(str, view(pf.last_rows(table)).collect())) == sorted(map(str, view(table).collect()))

@@ -9,7 +9,7 @@ from acctflow.operators import portfolio as pf
 from acctflow.plans.incremental import incremental_refresh
 from acctflow.sources.readers import read_feed
 from acctflow.sources.schemas import ACCOUNTS_SCHEMA, BILLING_SCHEMA, SUPPORT_SCHEMA
-from acctflow.streaming.feeds import RevenueMaintainer
+from acctflow.streaming.feeds import ChurnAlerter, RevenueMaintainer
 
 
 def bill(key, client, day, amount, loaded, status="Paid"):
@@ -78,3 +78,14 @@ def test_revenue_bridge_of_one_month_is_empty(spark):
     fin = spark.createDataFrame([row], "client_id string, ym_month string, gross_revenue double")
     fin = fin.select(*[F.col(c) if c in row else F.lit(None).cast("double").alias(c) for c in FINANCIALS_COLUMNS])
     assert pf.revenue_bridge(fin).count() == 0
+
+
+def test_alerts_are_not_raised_again_after_a_stop(spark, tmp_path):
+    """The batch stopped after its log was written, and the alert set it was replacing is gone."""
+    alerter = ChurnAlerter(spark, str(tmp_path), client(spark))
+    falling = [bill(1, "C1", "2024-01-05", 100.0, "2024-01-06"), bill(2, "C1", "2024-02-05", 50.0, "2024-02-06")]
+    alerter.on_billing(feed(spark, falling), 0)
+    alerter.alerts_path = f"{tmp_path}/lost"
+    alerter.on_billing(feed(spark, [bill(3, "C1", "2024-03-05", 50.0, "2024-03-06")]), 1)
+    log = spark.read.parquet(alerter.log_path).collect()
+    assert [(r.ym_month, r.action, r.batch_id) for r in log] == [("2024-02", "raise", 0)]
