@@ -7,19 +7,27 @@ vocabulary that fold applies merges in the order of their scores, as the public
 does, so the ids are the same; the highest-sum path would be another segmentation.
 
 A word's segmentation is a bit mask of the places where pieces end.
+
+Texts and segmentations travel to the task that puts them together, so both are compressed
+before they are shuffled, and ids are kept as packed integers there, not as Python lists.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 from sentencepiece import SentencePieceProcessor
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from acctflow.llm.words import as_bytes
 
@@ -28,7 +36,10 @@ SPACE = "▁"
 MASK_CHARS = 62
 #: Text bytes of the documents that one task puts together.
 BUCKET_BYTES = 24 << 20
+#: Segmentations that a task packs at a time.
+PACK_ROWS = 500_000
 _SLOTS = 63
+_PACKED = pa.schema([("bucket", pa.int32()), ("lengths", pa.binary()), ("cuts", pa.binary()), ("words", pa.binary())])
 
 
 @dataclass
@@ -144,6 +155,49 @@ def _lattice(words: DataFrame, table: PieceTable, spark: SparkSession) -> DataFr
     return edges.select(*keys, folded.alias("cuts"))
 
 
+@F.pandas_udf(BinaryType())
+def _compressed(texts: pd.Series) -> pd.Series:
+    compress = ZstdCompressor().compress
+    return texts.map(lambda t: compress(t) if t else None)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (bucket, word, cuts) as one row for each bucket: word lengths, masks and joined words, each compressed."""
+    compress = ZstdCompressor().compress
+
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).sort_by([("bucket", "ascending"), ("word", "ascending")])
+        buckets, cuts = rows["bucket"].to_numpy(), rows["cuts"].to_numpy()
+        starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+        out = []
+        for start, end in zip(starts, [*starts[1:], len(buckets)]):
+            words = rows["word"].slice(start, end - start).to_pylist()
+            parts = bytes(map(len, words)), cuts[start:end].tobytes(), "".join(words).encode()
+            out.append((buckets[start], *map(compress, parts)))
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), _PACKED.types)], _PACKED)
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= PACK_ROWS:
+            yield pack(held)
+            held, n = [], 0
+    if n:
+        yield pack(held)
+
+
+def _unpacked(packed: pa.Table) -> Iterator[tuple[str, int]]:
+    """Words with their masks, from the packed rows of one bucket."""
+    expand = ZstdDecompressor().decompress
+    for row in packed.select(_PACKED.names).to_batches(max_chunksize=1):
+        lengths, cuts, words = (expand(row[name][0].as_py()) for name in _PACKED.names[1:])
+        joined, at = words.decode(), 0
+        for size, mask in zip(lengths, array("q", cuts)):
+            yield joined[at : at + size], mask
+            at += size
+
+
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and ``piece_ids`` (array<int>) of every row of docs, as the public encoder gives them.
 
@@ -168,28 +222,39 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     slots = F.filter(F.sequence(F.lit(0), F.lit(_SLOTS - 1)), lambda s: F.col("slots").bitwiseAND(_bit(s)) != 0)
     segments = _lattice(words, table, spark).select("region", F.explode(slots).alias("slot"), "word", "cuts")
     segments = segments.select((F.col("region") * _SLOTS + F.col("slot")).cast("int").alias("bucket"), "word", "cuts")
+    packed = segments.mapInArrow(_packed, "bucket int, lengths binary, cuts binary, words binary")
 
-    def put_together(texts: pd.DataFrame, segments: pd.DataFrame) -> pd.DataFrame:
-        known: dict[str, list[int]] = {}
-        for word, cuts in zip(segments["word"], segments["cuts"]):
-            ids, start = [], 0
+    def put_together(texts: pa.Table, packed: pa.Table) -> pa.Table:
+        pieces: dict[str, bytes] = {}
+        known: dict[str, bytes] = {}
+
+        def ids_of(piece: str) -> bytes:
+            if (found := pieces.get(piece)) is None:
+                found = pieces[piece] = array("i", table.ids_of(piece)).tobytes()
+            return found
+
+        for word, cuts in _unpacked(packed):
+            ids, start = b"", 0
             cuts &= -2  # without the word's start
             while cuts:
                 end = (cuts & -cuts).bit_length() - 1
-                ids += table.ids_of(word[start:end])
+                ids += ids_of(word[start:end])
                 start, cuts = end, cuts & (cuts - 1)
             known[word] = ids
-        find, rows = re.compile(pattern).findall, []
+        find, expand = re.compile(pattern).findall, ZstdDecompressor().decompress
+        ids, ends = bytearray(), [0]
         for text in texts["text"]:
-            ids: list[int] = []
-            for word in find(SPACE + text.replace(" ", SPACE)) if text else ():
-                if (found := known.get(word)) is None:
-                    found = known[word] = [i for p in table.merge(word) for i in table.ids_of(p)]
-                ids += found
-            rows.append(ids)
-        return pd.DataFrame({"doc_id": texts["doc_id"], "piece_ids": rows})
-
-    encoded = texts.groupBy("bucket").cogroup(segments.groupBy("bucket")).applyInPandas(put_together, "doc_id string, piece_ids array<int>")
+            if text.is_valid:
+                for word in find(SPACE + expand(text.as_py()).decode().replace(" ", SPACE)):
+                    if (found := known.get(word)) is None:
+                        found = known[word] = b"".join(map(ids_of, table.merge(word)))
+                    ids += found
+            ends.append(len(ids) // 4)
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+        return pa.table({"doc_id": texts["doc_id"], "piece_ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
+
+    texts = texts.withColumn("text", _compressed(as_bytes("text")))
+    encoded = texts.groupBy("bucket").cogroup(packed.groupBy("bucket")).applyInArrow(put_together, "doc_id string, piece_ids array<int>")
     return encoded.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
