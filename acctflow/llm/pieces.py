@@ -17,7 +17,7 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -114,6 +114,17 @@ class PieceTable:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+class _Memo(dict):
+    """A dict that works out missing values with a function and keeps them."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
+
+
 def _bit(at: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), at)
 
@@ -212,12 +223,26 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     bucket = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64)), F.lit(buckets)).cast("int")
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", bucket.alias("bucket"))
 
-    escaped = F.concat(F.lit(SPACE), F.replace(F.col("text"), F.lit(" "), F.lit(SPACE)))
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words of each batch of texts once per region of buckets, with the buckets that hold them as bits."""
+        find = re.compile(pattern).findall
+        for batch in batches:
+            held: dict[int, dict[str, int]] = {}
+            for bucket, text in zip(batch["bucket"].to_pylist(), batch["text"]):
+                region, slot = divmod(bucket, _SLOTS)
+                slots, bit = held.setdefault(region, {}), 1 << slot
+                for word in set(find(SPACE + text.as_py().replace(" ", SPACE))):
+                    slots[word] = slots.get(word, 0) | bit
+            for region, slots in held.items():
+                columns = [pa.array([region] * len(slots), pa.int32()), pa.array(list(slots), pa.string()), pa.array(list(slots.values()), pa.int64())]
+                yield pa.record_batch(columns, ["region", "word", "slots"])
+
     words = (
         texts.where("text <> ''")
-        .select("bucket", F.explode(F.array_distinct(F.regexp_extract_all(escaped, F.lit(pattern), F.lit(0)))).alias("word"))
-        .groupBy((F.col("bucket") / _SLOTS).cast("int").alias("region"), "word")
-        .agg(F.bit_or(_bit(F.col("bucket") % _SLOTS)).alias("slots"))
+        .select("bucket", "text")
+        .mapInArrow(distinct_words, "region int, word string, slots long")
+        .groupBy("region", "word")
+        .agg(F.bit_or("slots").alias("slots"))
     )
     slots = F.filter(F.sequence(F.lit(0), F.lit(_SLOTS - 1)), lambda s: F.col("slots").bitwiseAND(_bit(s)) != 0)
     segments = _lattice(words, table, spark).select("region", F.explode(slots).alias("slot"), "word", "cuts")
@@ -225,14 +250,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     packed = segments.mapInArrow(_packed, "bucket int, lengths binary, cuts binary, words binary")
 
     def put_together(texts: pa.Table, packed: pa.Table) -> pa.Table:
-        pieces: dict[str, bytes] = {}
-        known: dict[str, bytes] = {}
-
-        def ids_of(piece: str) -> bytes:
-            if (found := pieces.get(piece)) is None:
-                found = pieces[piece] = array("i", table.ids_of(piece)).tobytes()
-            return found
-
+        ids_of = _Memo(lambda piece: array("i", table.ids_of(piece)).tobytes()).__getitem__
+        known = _Memo(lambda word: b"".join(map(ids_of, table.merge(word))))
         for word, cuts in _unpacked(packed):
             ids, start = b"", 0
             cuts &= -2  # without the word's start
@@ -245,10 +264,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         ids, ends = bytearray(), [0]
         for text in texts["text"]:
             if text.is_valid:
-                for word in find(SPACE + expand(text.as_py()).decode().replace(" ", SPACE)):
-                    if (found := known.get(word)) is None:
-                        found = known[word] = b"".join(map(ids_of, table.merge(word)))
-                    ids += found
+                ids += b"".join(map(known.__getitem__, find(SPACE + expand(text.as_py()).decode().replace(" ", SPACE))))
             ends.append(len(ids) // 4)
         values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
         return pa.table({"doc_id": texts["doc_id"], "piece_ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
@@ -265,6 +281,6 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: table.decode(x) if x is not None else "")
+        return ids.map(lambda x: table.decode(x.tolist()) if x is not None else "")
 
     return encoded.withColumn("text", decode("piece_ids"))
