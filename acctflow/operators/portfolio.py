@@ -240,6 +240,33 @@ def risk_driver_breakdown(financials: DataFrame) -> DataFrame:
     )
 
 
+def churn_flag_outcomes(financials: DataFrame) -> DataFrame:
+    """How often clients stopped billing after each warning sign, and after none.
+
+    One row per condition. The latest month is left out, as nothing is known of what follows it.
+    """
+    conditions = {
+        "low_csat": _cents("avg_csat") < 300,
+        "sla_breaches": F.col("sla_breaches") >= 2,
+        "revenue_fall": _cents("gross_revenue") * 100 < _cents("prior_month_revenue") * 85,
+        "flagged": F.col("churn_risk_flag") == 1,
+        "not_flagged": F.col("churn_risk_flag") == 0,
+    }
+    last = F.lead("ym_month").over(Window.partitionBy("client_id").orderBy("ym_month")).isNull()
+    months = financials.withColumn("_last", last).groupBy("ym_month").agg(
+        *[F.count_if(met).alias(f"{name}_all") for name, met in conditions.items()],
+        *[F.count_if(met & F.col("_last")).alias(f"{name}_stopped") for name, met in conditions.items()],
+    )
+    # One row per month from here on.
+    known = months.withColumn("_latest", F.max("ym_month").over(Window.partitionBy())).where("ym_month < _latest")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    counts = known.agg(F.array(*[
+        F.struct(F.lit(name).alias("condition"), total(f"{name}_all").alias("client_months"), total(f"{name}_stopped").alias("stopped"))
+        for name in conditions
+    ]).alias("rows"))
+    return counts.select(F.inline("rows")).withColumn("stop_share", F.try_divide(F.col("stopped").cast("double"), F.col("client_months")))
+
+
 def _month_date(ym):
     return F.to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd")
 
@@ -464,6 +491,21 @@ FROM (SELECT client_id, {_c('avg_csat')} < 300 AS low_csat, sla_breaches >= 2 AS
              {_c('gross_revenue')} * 100 < {_c('prior_month_revenue')} * 85 AS revenue_drop
       FROM latest_financials WHERE churn_risk_flag = 1)"""
 
+CHURN_FLAG_OUTCOMES_TAIL = f"""
+, seen AS (
+  SELECT *, NOT EXISTS (SELECT 1 FROM financials l WHERE l.client_id = f.client_id AND l.ym_month > f.ym_month) AS stopped
+  FROM financials f WHERE ym_month < (SELECT max(ym_month) FROM financials)
+), met AS (
+  SELECT 'low_csat' AS condition, stopped FROM seen WHERE {_c('avg_csat')} < 300
+  UNION ALL SELECT 'sla_breaches', stopped FROM seen WHERE sla_breaches >= 2
+  UNION ALL SELECT 'revenue_fall', stopped FROM seen WHERE {_c('gross_revenue')} * 100 < {_c('prior_month_revenue')} * 85
+  UNION ALL SELECT CASE churn_risk_flag WHEN 1 THEN 'flagged' ELSE 'not_flagged' END, stopped FROM seen
+)
+SELECT c.condition, count(m.stopped) AS client_months, count(*) FILTER (m.stopped) AS stopped,
+       count(*) FILTER (m.stopped) / nullif(count(m.stopped), 0) AS stop_share
+FROM (VALUES ('low_csat'), ('sla_breaches'), ('revenue_fall'), ('flagged'), ('not_flagged')) c(condition)
+LEFT JOIN met m USING (condition) GROUP BY c.condition"""
+
 REVENUE_BRIDGE_TAIL = f"""
 , rows_ AS (
     SELECT client_id, ym_month, {_c('gross_revenue')} AS rev_c,
@@ -543,6 +585,7 @@ REVENUE_CONCENTRATION_SQL = _with(REVENUE_CONCENTRATION_TAIL)
 CHURN_RISK_HISTORY_SQL = _with(CHURN_RISK_HISTORY_TAIL)
 CLIENT_LIFETIME_SUMMARY_SQL = _with(CLIENT_LIFETIME_SUMMARY_TAIL)
 RISK_DRIVER_BREAKDOWN_SQL = _with(RISK_DRIVER_BREAKDOWN_TAIL)
+CHURN_FLAG_OUTCOMES_SQL = _with(CHURN_FLAG_OUTCOMES_TAIL)
 REVENUE_BRIDGE_SQL = _with(REVENUE_BRIDGE_TAIL)
 GAP_MONTHS_SQL = _with(GAP_MONTHS_TAIL)
 NEGATIVE_REVENUE_MONTHS_SQL = _with(NEGATIVE_REVENUE_MONTHS_TAIL)

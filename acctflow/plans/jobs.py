@@ -147,6 +147,10 @@ def risk_driver_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.risk_driver_breakdown(_last_fin(spark, data_dir))
 
 
+def churn_flag_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.churn_flag_outcomes(financials_frame(spark, data_dir))
+
+
 def revenue_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.revenue_bridge(materialize(financials_frame(spark, data_dir).select("client_id", "ym_month", "gross_revenue")))
 
