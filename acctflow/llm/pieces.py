@@ -159,7 +159,7 @@ def _lattice(words: DataFrame, table: PieceTable, spark: SparkSession) -> DataFr
         F.array(F.struct(masks.alias("m"), F.length("word").alias("n"))),
         lambda w: F.aggregate(
             F.sequence(F.lit(1), w["n"] - 1),
-            _bit(w["n"]) * 2 - 1,
+            _bit(w["n"]) - 1 + _bit(w["n"]),  # in this order it fits a long for the longest word too
             lambda cuts, _: cuts.bitwiseAND(F.bitwise_not(F.coalesce(F.get(F.filter(w["m"], possible(cuts)), F.lit(0))["inner"], F.lit(0).cast("long")))),
         ),
     )[0]

@@ -195,6 +195,15 @@ def test_pieces_match_the_public_encoder(spark, docs, texts):
         assert found[d].text == (t or "")
 
 
+def test_words_about_as_long_as_a_mask(spark):
+    """Runs of signs of which a piece joins two or more, with the space before them 61 to 63 characters long."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    texts = dict(enumerate(c * n for n in (60, 61, 62) for c in "=-a"))
+    found = by_id(pieces.encode_pieces(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), path))
+    assert {d: r.piece_ids for d, r in found.items()} == {d: model.encode(t) for d, t in texts.items()}
+
+
 def test_likeness(spark, docs, texts):
     rows = by_id(language_model.score_cross_entropy(docs, docs.where("doc_id = 16").select("doc_id")))
     assert {d: r.n_bytes for d, r in rows.items()} == {d: len((t or "").encode()) for d, t in texts.items()}
