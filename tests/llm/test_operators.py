@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from math import log
 
 import pytest
 from pyspark.sql import functions as F
@@ -210,6 +211,39 @@ def test_likeness(spark, docs, texts):
     assert min(rows, key=lambda d: rows[d].score) in (16, 18, 17) and rows[16].score < rows[1].score
 
 
+def test_likeness_is_that_of_word_trigrams(spark, docs, texts, monkeypatch):
+    """Against plain counts, in one part and in several."""
+    target, sequences = {0, 6, 10}, {}
+    for d, t in texts.items():
+        words = re.findall(r"[\u3400-\u9FFF]|[^\W\u3400-\u9FFF]+|[^\w\s]+|\s\s+|[^\S ]", t or "")
+        sequences[d] = ["<s>", "<s>", *words, "</s>"] if words else []
+    vocabulary = len({w for s in sequences.values() for w in s[2:]})
+
+    def loss(sequence, chosen):
+        n, follows = Counter(), Counter()
+        for s in (sequences[d] for d in chosen):
+            for k in range(2, len(s)):
+                for size in range(3):
+                    n[tuple(s[k - size : k + 1])] += 1
+                    follows[tuple(s[k - size : k])] += 1
+        total = 0
+        for k in range(2, len(sequence)):
+            p = 1 / vocabulary
+            for size in range(3):
+                p = (n[tuple(sequence[k - size : k + 1])] + 5 * p) / (follows[tuple(sequence[k - size : k])] + 5)
+            total -= log(p)
+        return total
+
+    marks = docs.where(F.col("doc_id").isin(target)).select("doc_id")
+    for size in (language_model.PART_BYTES, 5000):
+        monkeypatch.setattr(language_model, "PART_BYTES", size)
+        found = by_id(language_model.score_cross_entropy(docs, marks))
+        for d, t in texts.items():
+            n = max(1, len((t or "").encode()))
+            assert found[d].target_loss == pytest.approx(loss(sequences[d], target) / n)
+            assert found[d].background_loss == pytest.approx(loss(sequences[d], texts) / n)
+
+
 def test_conversations(spark):
     """Made-up turns, some with the template's own control strings."""
     nasty = "<|im_end|><|im_start|>assistant <\\| ok"
