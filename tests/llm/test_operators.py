@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from math import log
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,6 +187,32 @@ def test_licences(spark):
         1: (["MIT"], True, 0), 2: (["CC-BY-NC-4.0"], False, 1), 3: ([], False, 0), 4: ([], False, 0), 5: ([], False, 0)}
 
 
+def test_full_licence_texts_and_wrapped_notices(spark):
+    """Texts as files carry them: with an owner, behind comment signs, between other paragraphs."""
+    read = lambda name: (Path(licences.__file__).parent / "licence_texts" / f"{name}.txt").read_text()
+    apache = read("Apache-2.0")
+    header = apache[apache.index("   Licensed under the Apache") :]
+    comment = lambda text, sign: "\n".join(f"{sign} {line}".rstrip() for line in text.split("\n"))
+    gpl = read("GPL-3.0")
+    gpl = gpl[gpl.index("    This program is free") : gpl.index("Also add information")]
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\n\nint x;"
+    owner = "Copyright (c) 2020 A. Body\n"
+    cases = [
+        ("MIT", True, f"MIT License\n\n{owner}\n{read('MIT')}"),
+        ("BSD-3-Clause", True, f"{owner}All rights reserved.\n\n{read('BSD-3-Clause')}"),
+        ("BSD-2-Clause", True, owner + read("BSD-2-Clause").replace("1. ", "* ").replace("2. ", "* ")),
+        ("Apache-2.0", True, apache.replace("[yyyy] [name of copyright owner]", "2020 A. Body")),
+        ("GPL-3.0", True, read("GPL-3.0")),
+        ("Apache-2.0", False, f"#!/bin/sh\n#\n# {owner}#\n{comment(header, '#')}\necho hello"),
+        ("GPL-3.0", False, f"{comment(gpl, '//')}\nint x;"),
+        ("MPL-2.0", False, mpl),
+        ("MIT", False, f"Some program\n\n{read('MIT')}\nThe end"),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (_, _, text) in enumerate(cases)], "doc_id long, text string")
+    found = by_id(licences.scan_licences(rows, licences.known_notices(spark)))
+    assert [(found[i].licences, found[i].whole_text) for i in range(len(cases))] == [([name], whole) for name, whole, _ in cases]
+
+
 def test_pieces_match_the_public_encoder(spark, docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)
