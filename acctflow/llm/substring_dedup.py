@@ -1,10 +1,9 @@
-"""Removal of long passages that an earlier document already holds, by relative Lempel-Ziv parsing.
+"""Removal of long passages that an earlier document already holds, by a join of window hashes.
 
-The reference is the text of all documents with smaller ids, indexed in blocks of ``window``
-words. Every document is factored against it from left to right: a factor runs on for as long
-as each further block is in the reference, whichever document holds it, and a block that
-straddles the end of one source's match is looked up like any other, so no repeat is lost at
-factor boundaries. Every factor is at least ``window`` words long.
+Every run of ``window`` words, a block, is hashed by its content and joined to the documents with
+smaller ids that hold the same block; all words that a repeated block covers are dropped. Relative
+Lempel-Ziv parsing would find the same words, but it needs the whole reference text in order within
+one task, while a join spreads over any number of tasks.
 
 Looking up every block of a large corpus would move many times its size. Blocks can only
 repeat where a winnowed anchor (the smallest gram hash of every stretch of a window) repeats,
