@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from acctflow.llm import (
     chat,
+    conversation_repair,
     decontaminate,
     language_model,
     licences,
@@ -20,6 +21,8 @@ from acctflow.llm import (
     quality_model,
     quality_rules,
     simhash,
+    source_divergence,
+    source_mix,
     substring_dedup,
 )
 
@@ -122,3 +125,21 @@ def conversation_digest(conversations: DataFrame, tokenizer_dir: str | None = No
         F.sha2(F.col("loss_text").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def source_mix_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
+    mixed = source_mix.mix_sources(_table(spark, data_dir, "documents"), weights=(5, 2, 1), passes=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and by which terms."""
+    return source_divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def repair_digest(conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of the repaired turns."""
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    repaired = conversation_repair.repair_conversations(conversations)
+    return repaired.withColumn("repaired_sha256", F.sha2(lines.cast("binary"), 256)).drop("turns")
