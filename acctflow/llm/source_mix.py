@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from acctflow.llm.storage import stored
 from acctflow.llm.words import WORD_PATTERN
 
-#: Documents in a shard of a large source, about.
-DOCS_PER_SHARD = 20_000
+#: Documents in a shard of a large source, and those that one task lines up, about.
+DOCS_PER_SHARD = 200_000
+DOCS_PER_SLICE = 2_000
 #: Words in a block at most; fewer if a source's target would be under BLOCKS_PER_TARGET blocks.
 MAX_BLOCK_WORDS = 1024
 BLOCKS_PER_TARGET = 1000
@@ -85,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), passes: int
     # A source key that is never null joins and groups alike.
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key")
     sized = stored(docs.select("doc_id", key, size.alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("place")))
-    slices = 1 + sized.count() // DOCS_PER_SHARD
+    slices = 1 + sized.count() // DOCS_PER_SLICE
     sized = sized.withColumn("slice", F.pmod("place", F.lit(slices)))
 
     sliced = stored(sized.groupBy("key", "slice").agg(F.sum("size").alias("words"), F.count("*").alias("docs")))
@@ -98,7 +99,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), passes: int
     sources = sources.withColumn("blocks", _div(F.sum("source_size").over(every), F.col("block")))
     sources = apportion(sources, [], "key", "target", "blocks").withColumnRenamed("quota", "source_blocks")
 
-    # Neighbouring slices of a small source make up one shard.
+    # Neighbouring slices of a source make up a shard.
     shards = F.greatest(F.lit(1), _div(F.col("docs"), F.lit(DOCS_PER_SHARD)))
     columns = ["key", "source", "source_size", "target", "block", "source_blocks", shards.alias("shards")]
     placed = sliced.drop("docs").join(sources.select(*columns), "key").withColumn("shard", _div(F.col("slice") * F.col("shards"), F.lit(slices)))

@@ -68,7 +68,8 @@ def test_mix_meets_targets(docs, rows):
 def test_mix_does_not_depend_on_partitions_or_shards(docs, monkeypatch):
     wanted = sorted(source_mix.mix_sources(docs).collect(), key=str)
     assert sorted(source_mix.mix_sources(docs.repartition(7, "text")).collect(), key=str) == wanted
-    monkeypatch.setattr(source_mix, "DOCS_PER_SHARD", 8)
+    monkeypatch.setattr(source_mix, "DOCS_PER_SHARD", 16)
+    monkeypatch.setattr(source_mix, "DOCS_PER_SLICE", 4)
     by_source = defaultdict(lambda: [0, 0, 0])
     for r in source_mix.mix_sources(docs).collect():
         assert 0 <= r.taken <= 3 * r["size"]
