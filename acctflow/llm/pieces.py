@@ -6,6 +6,11 @@ word's lattice, grouped by word, and a fold over them picks the segmentation. Fo
 vocabulary that fold applies merges in the order of their scores, as the public encoder
 does, so the ids are the same; the highest-sum path would be another segmentation.
 
+One pass over the edges is enough: a piece that could not be merged when its turn came has
+lost one of its ends to another piece for good. That holds for pieces that better-scored
+merges of their own text lead to, as training makes them. Words with another piece (in the
+public vocabularies, long runs of spaces) are merged where their text is put together.
+
 A word's segmentation is a bit mask of the places where pieces end.
 
 Texts and segmentations travel to the task that puts them together, so both are compressed
@@ -44,7 +49,10 @@ _PACKED = pa.schema([("bucket", pa.int32()), ("lengths", pa.binary()), ("cuts",
 
 @dataclass
 class PieceTable:
-    """A BPE vocabulary: pieces by text with id and merge rank (low merges first), and byte pieces."""
+    """A BPE vocabulary: pieces by text with id and merge rank (low merges first), and byte pieces.
+
+    Spaces are kept as such, not as the vocabulary's mark for them.
+    """
 
     ids: dict[str, int]
     ranks: dict[str, int]
@@ -65,26 +73,26 @@ class PieceTable:
             texts[i] = source.id_to_piece(i).replace(SPACE, " ").encode()
         for b, i in enumerate(byte_ids):
             texts[i] = bytes([b])
-        pieces = {source.id_to_piece(i): i for i in usual}
+        pieces = {source.id_to_piece(i).replace(SPACE, " "): i for i in usual}
         return cls(pieces, {p: rank[source.get_score(i)] for p, i in pieces.items()}, byte_ids, texts)
 
     def word_pattern(self) -> str:
         """Words as runs that no piece crosses: spaces lead a word, and letters part from other characters if no piece mixes them."""
         joined = [p for p in self.ids if len(p) > 1]
-        if any(SPACE in p.lstrip(SPACE) for p in joined):
+        if any(" " in p.lstrip(" ") for p in joined):
             raise ValueError("pieces with a space inside are not supported")
         letters = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
-        mixed = re.compile(f"[{letters}][^{letters}]|[^{letters}{SPACE}][{letters}]")
+        mixed = re.compile(f"[{letters}][^{letters}]|[^{letters} ][{letters}]")
         if any(mixed.search(p) for p in joined):
-            return f"{SPACE}*[^{SPACE}]+|{SPACE}+"
-        return f"{SPACE}*[{letters}]+|{SPACE}*[^{SPACE}{letters}]+|{SPACE}+"
+            return " *[^ ]+| +"
+        return f" *[{letters}]+| *[^ {letters}]+| +"
 
     def ids_of(self, piece: str) -> list[int]:
         found = self.ids.get(piece)
-        return [found] if found is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
+        return [found] if found is not None else [self.byte_ids[b] for b in piece.replace(" ", SPACE).encode("utf-8", "replace")]
 
-    def merge(self, word: str) -> list[str]:
-        """Segmentation of one word by a queue of merges; for words too long for a mask."""
+    def merge(self, word: str, below: float = float("inf")) -> list[str]:
+        """Segmentation of one word by a queue of merges of ranks under ``below``; for words too long for a mask."""
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         parts: list[str | None] = list(word)
         queue: list[tuple[int, int, int, str]] = []
@@ -93,7 +101,7 @@ class PieceTable:
             right = after[left] if left >= 0 else len(word)
             if right < len(word):
                 whole = parts[left] + parts[right]
-                if whole in self.ranks:
+                if self.ranks.get(whole, below) < below:
                     heapq.heappush(queue, (self.ranks[whole], left, right, whole))
 
         for i in range(len(word) - 1):
@@ -110,8 +118,9 @@ class PieceTable:
             offer(left)
         return [p for p in parts if p is not None]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def out_of_order(self, piece: str) -> bool:
+        """True for a piece that merges of lower rank don't lead to, so that one pass could miss it."""
+        return len(self.merge(piece, self.ranks[piece])) != 2
 
 
 class _Memo(dict):
@@ -131,39 +140,37 @@ def _bit(at: Column) -> Column:
 
 def _lattice(words: DataFrame, table: PieceTable, spark: SparkSession) -> DataFrame:
     """Add ``cuts``, the mask of piece ends, to the distinct ``word`` rows; words without an edge fall out."""
-    merges = [(p, r) for p, r in table.ranks.items() if 1 < len(p) <= MASK_CHARS]
-    longest = max((len(p) for p, _ in merges), default=1)
-    pieces = spark.createDataFrame(merges or [("", 0)], "piece string, rank int")
-    keys = words.columns
+    merges = [(p, r, table.out_of_order(p)) for p, r in table.ranks.items() if 1 < len(p) <= MASK_CHARS]
+    pieces = spark.createDataFrame(merges or [("", 0, False)], "piece string, rank long, out_of_order boolean")
+    # Only lengths that pieces with the same first characters have are looked up.
+    head_of = lambda text, start: F.substring(text, start, F.col("head_size"))
+    heads = pieces.select("piece", F.least(F.lit(3), F.length("piece")).alias("head_size")).groupBy(head_of(F.col("piece"), F.lit(1)).alias("head")).agg(
+        F.collect_set(F.length("piece")).alias("sizes"))
+    keys, at, size = words.columns, F.col("at"), F.col("size")
+    # An edge is a mask of its two ends and one of what lies between them; the best merge comes first.
+    first, last = _bit(at), _bit(at + size)
+    edge = F.struct((F.col("rank") * 64 + at).alias("turn"), (first + last).alias("ends"), (last - first * 2).alias("inner"))
     edges = (
+        # The vocabulary and its heads are broadcast: their size is fixed by the model.
         words.where(F.length("word").between(2, MASK_CHARS))
         .select(*keys, F.explode(F.sequence(F.lit(0), F.length("word") - 2)).alias("at"))
-        .select(*keys, "at", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), F.length("word") - F.col("at")))).alias("size"))
-        .withColumn("piece", F.substring(F.col("word"), F.col("at") + 1, F.col("size")))
-        .join(F.broadcast(pieces), "piece")  # the vocabulary: its size is fixed by the model
-        .select(*keys, (F.col("rank").cast("long") * 4096 + F.col("at") * 64 + F.col("size")).alias("edge"))
+        .select(*keys, "at", F.explode(F.array(F.lit(2), F.lit(3))).alias("head_size"))
+        .where(at + F.col("head_size") <= F.length("word"))
+        .withColumn("head", head_of(F.col("word"), at + 1))
+        .join(F.broadcast(heads), "head")
+        .select(*keys, "at", F.explode("sizes").alias("size"))
+        .where(at + size <= F.length("word"))
+        .withColumn("piece", F.substring(F.col("word"), at + 1, size))
+        .join(F.broadcast(pieces), "piece")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+        .agg(F.sort_array(F.collect_list(edge)).alias("edges"), F.bool_or("out_of_order").alias("out_of_order"))
+        .where("not out_of_order")
     )
-    # Best merge first, as masks of the edge's two ends and of what lies between them.
-    at, size = lambda e: (F.call_function("shiftright", e, F.lit(6)) % 64).cast("int"), lambda e: (e % 64).cast("int")
-    masks = F.transform(
-        "edges",
-        lambda e: F.struct(
-            (_bit(at(e)) + _bit(at(e) + size(e))).alias("ends"),
-            (_bit(at(e) + size(e)) - _bit(at(e) + 1)).alias("inner"),
-        ),
-    )
-    possible = lambda cuts: lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inner"])) == 1)
-    folded = F.transform(
-        F.array(F.struct(masks.alias("m"), F.length("word").alias("n"))),
-        lambda w: F.aggregate(
-            F.sequence(F.lit(1), w["n"] - 1),
-            _bit(w["n"]) - 1 + _bit(w["n"]),  # in this order it fits a long for the longest word too
-            lambda cuts, _: cuts.bitwiseAND(F.bitwise_not(F.coalesce(F.get(F.filter(w["m"], possible(cuts)), F.lit(0))["inner"], F.lit(0).cast("long")))),
-        ),
-    )[0]
-    return edges.select(*keys, folded.alias("cuts"))
+    merged = lambda cuts, e: F.when(
+        (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inner"])) == 1), cuts.bitwiseAND(F.bitwise_not(e["inner"]))
+    ).otherwise(cuts)
+    every = _bit(F.length("word")) - 1 + _bit(F.length("word"))  # in this order it fits a long for the longest word too
+    return edges.select(*keys, F.aggregate("edges", every, merged).alias("cuts"))
 
 
 @F.pandas_udf(BinaryType())
@@ -227,11 +234,14 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         """The words of each batch of texts once per region of buckets, with the buckets that hold them as bits."""
         find = re.compile(pattern).findall
         for batch in batches:
-            held: dict[int, dict[str, int]] = {}
+            found: dict[int, set[str]] = {}
             for bucket, text in zip(batch["bucket"].to_pylist(), batch["text"]):
+                found.setdefault(bucket, set()).update(find(" " + text.as_py().replace(SPACE, " ")))
+            held: dict[int, dict[str, int]] = {}
+            for bucket in list(found):
                 region, slot = divmod(bucket, _SLOTS)
                 slots, bit = held.setdefault(region, {}), 1 << slot
-                for word in set(find(SPACE + text.as_py().replace(" ", SPACE))):
+                for word in found.pop(bucket):
                     slots[word] = slots.get(word, 0) | bit
             for region, slots in held.items():
                 columns = [pa.array([region] * len(slots), pa.int32()), pa.array(list(slots), pa.string()), pa.array(list(slots.values()), pa.int64())]
@@ -264,7 +274,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         ids, ends = bytearray(), [0]
         for text in texts["text"]:
             if text.is_valid:
-                ids += b"".join(map(known.__getitem__, find(SPACE + expand(text.as_py()).decode().replace(" ", SPACE))))
+                ids += b"".join(map(known.__getitem__, find(" " + expand(text.as_py()).decode().replace(SPACE, " "))))
             ends.append(len(ids) // 4)
         values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
         return pa.table({"doc_id": texts["doc_id"], "piece_ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
@@ -281,6 +291,12 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: table.decode(x.tolist()) if x is not None else "")
+        given = [x if x is not None else [] for x in ids]
+        # The pieces of all rows side by side are their texts, each with a space in front.
+        pieces = pa.array(table.texts, pa.large_binary()).take(pa.array(np.concatenate([[], *given]).astype(np.int32)))
+        _, starts, data = pieces.buffers()
+        starts, data = np.frombuffer(starts, np.int64), memoryview(data or b"")
+        ends = starts[np.cumsum([0, *map(len, given)])].tolist()
+        return pd.Series([str(data[a:b], "utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])])
 
     return encoded.withColumn("text", decode("piece_ids"))
