@@ -234,14 +234,11 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         """The words of each batch of texts once per region of buckets, with the buckets that hold them as bits."""
         find = re.compile(pattern).findall
         for batch in batches:
-            found: dict[int, set[str]] = {}
-            for bucket, text in zip(batch["bucket"].to_pylist(), batch["text"]):
-                found.setdefault(bucket, set()).update(find(" " + text.as_py().replace(SPACE, " ")))
             held: dict[int, dict[str, int]] = {}
-            for bucket in list(found):
+            for bucket, text in zip(batch["bucket"].to_pylist(), batch["text"]):
                 region, slot = divmod(bucket, _SLOTS)
                 slots, bit = held.setdefault(region, {}), 1 << slot
-                for word in found.pop(bucket):
+                for word in set(find(" " + text.as_py().replace(SPACE, " "))):
                     slots[word] = slots.get(word, 0) | bit
             for region, slots in held.items():
                 columns = [pa.array([region] * len(slots), pa.int32()), pa.array(list(slots), pa.string()), pa.array(list(slots.values()), pa.int64())]
@@ -251,7 +248,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         texts.where("text <> ''")
         .select("bucket", "text")
         .mapInArrow(distinct_words, "region int, word string, slots long")
-        .groupBy("region", "word")
+        .groupBy("word", "region")  # the word first: grouped rows are sorted by their first column's bytes
         .agg(F.bit_or("slots").alias("slots"))
     )
     slots = F.filter(F.sequence(F.lit(0), F.lit(_SLOTS - 1)), lambda s: F.col("slots").bitwiseAND(_bit(s)) != 0)
