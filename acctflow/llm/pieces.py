@@ -123,13 +123,19 @@ class PieceTable:
         return len(self.merge(piece, self.ranks[piece])) != 2
 
 
+def spans_of(cuts: int) -> list[slice]:
+    """The parts between neighbouring bits of a mask."""
+    ends = [at for at in range(cuts.bit_length()) if cuts >> at & 1]
+    return list(map(slice, ends, ends[1:]))
+
+
 class _Memo(dict):
     """A dict that works out missing values with a function and keeps them."""
 
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable):
         self.make = make
 
-    def __missing__(self, key: str) -> bytes:
+    def __missing__(self, key):
         value = self[key] = self.make(key)
         return value
 
@@ -259,14 +265,9 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     def put_together(texts: pa.Table, packed: pa.Table) -> pa.Table:
         ids_of = _Memo(lambda piece: array("i", table.ids_of(piece)).tobytes()).__getitem__
         known = _Memo(lambda word: b"".join(map(ids_of, table.merge(word))))
+        spans = _Memo(spans_of)  # many words are cut at the same places
         for word, cuts in _unpacked(packed):
-            ids, start = b"", 0
-            cuts &= -2  # without the word's start
-            while cuts:
-                end = (cuts & -cuts).bit_length() - 1
-                ids += ids_of(word[start:end])
-                start, cuts = end, cuts & (cuts - 1)
-            known[word] = ids
+            known[word] = b"".join([ids_of(word[span]) for span in spans[cuts]])
         find, expand = re.compile(pattern).findall, ZstdDecompressor().decompress
         ids, ends = bytearray(), [0]
         for text in texts["text"]:
@@ -286,14 +287,16 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     with open(model_path, "rb") as file:
         table = PieceTable.load(file.read())
 
+    def text_of(ids: np.ndarray, pieces: pa.LargeBinaryArray) -> str:
+        if ids is None or not len(ids):
+            return ""
+        # Chosen pieces lie side by side: their bytes are the text, with a space in front.
+        _, ends, data = pieces.take(pa.array(ids)).buffers()
+        return str(memoryview(data)[: np.frombuffer(ends, np.int64)[len(ids)]], "utf-8", "replace")[1:]
+
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        given = [x if x is not None else [] for x in ids]
-        # The pieces of all rows side by side are their texts, each with a space in front.
-        pieces = pa.array(table.texts, pa.large_binary()).take(pa.array(np.concatenate([[], *given]).astype(np.int32)))
-        _, starts, data = pieces.buffers()
-        starts, data = np.frombuffer(starts, np.int64), memoryview(data or b"")
-        ends = starts[np.cumsum([0, *map(len, given)])].tolist()
-        return pd.Series([str(data[a:b], "utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])])
+        pieces = pa.array(table.texts, pa.large_binary())
+        return pd.Series([text_of(x, pieces) for x in ids])
 
     return encoded.withColumn("text", decode("piece_ids"))
