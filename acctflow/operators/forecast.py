@@ -3,9 +3,8 @@
 The label of a feature row is the revenue of the client's next row (next billed
 month, not next calendar month). The holdout split is positional: the first
 floor(0.8 n) labelled rows in (client, month) order train and the rest test,
-so the test set holds the last clients. Positions come from
-``acctflow.operators.ordering`` (range sort plus per-partition offsets), never
-from a window over one partition.
+so the test set holds the last clients. The row at the cut is found by counting,
+without sorting the rows.
 
 The forest is Spark ML's regression forest: 100 trees, seed 42, every feature
 considered at each split. Its bootstrap draws depend on how the training rows
@@ -25,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from acctflow.operators.ordering import with_positions
 from acctflow.operators.portfolio import latest_rows
 from acctflow.sources.schemas import LABEL_COLUMN, PREDICTOR_COLUMNS
 
@@ -47,19 +45,46 @@ def training_rows(features: DataFrame) -> DataFrame:
         "client_id", "ym_month", *PREDICTOR_COLUMNS, LABEL_COLUMN)
 
 
-def positional_split(rows: DataFrame, order: list[str], fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Rows with a ``split`` column: the first floor(fraction * n) in the given order are 'train'."""
-    positioned = with_positions(rows, [F.col(c).asc() for c in order], "_pos")
-    frac = F.lit(Decimal(str(fraction))).cast("decimal(20,10)")
-    cut = positioned.agg(F.floor(F.count(F.lit(1)) * frac).cast("bigint")).scalar()
-    return positioned.withColumn(
-        "split", F.when(F.col("_pos") <= cut, F.lit("train")).otherwise(F.lit("test"))
-    ).withColumnRenamed("_pos", "position")
+#: Characters by which the search for a value goes on at a time.
+HEAD_STEP = 3
+
+
+def nth_value(rows: DataFrame, column: str, n: int) -> tuple[str, int]:
+    """The value of the ``n``-th row (from 1) by a text column, and the row's place among equal values.
+
+    Rows are counted by the first characters of their value; the search goes on among those with
+    the characters where the count passes ``n``. Nothing is sorted but these counts.
+    """
+    head = ""
+    while True:
+        size = len(head) + HEAD_STEP
+        longer = F.length(column) > size
+        counts = rows.where(F.col(column).startswith(head)).groupBy(F.substring(column, 1, size).alias("head"), longer.alias("longer")).count()
+        for head, longer, count in sorted(counts.collect(), key=lambda r: (r["head"].encode(), r["longer"])):
+            if n <= count:
+                break
+            n -= count
+        if not longer:
+            return head, n
+
+
+def positional_split(rows: DataFrame, order: list[str], fraction: float = TRAIN_FRACTION) -> tuple[DataFrame, list[str]]:
+    """Rows with a ``split`` column: the first floor(fraction * n) in the given order are 'train'.
+
+    The order columns are texts that together identify a row. Also returns the last train row's values of them.
+    """
+    place, last, left = int(rows.count() * Decimal(str(fraction))), [], rows
+    for column in order if place else []:
+        value, place = nth_value(left, column, place)
+        last.append(value)
+        left = left.where(F.col(column) == value)
+    is_train = F.struct(*order) <= F.struct(*map(F.lit, last)) if last else F.lit(False)
+    return rows.withColumn("split", F.when(is_train, F.lit("train")).otherwise(F.lit("test"))), last
 
 
 def holdout_split(training: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Labelled rows split by position in client-then-month order."""
-    return positional_split(training, ["client_id", "ym_month"], fraction)
+    return positional_split(training, ["client_id", "ym_month"], fraction)[0]
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFrame:
@@ -106,9 +131,9 @@ def naive_baseline_metrics(training: DataFrame) -> DataFrame:
 
 def chronological_split_metrics(training: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Split by (month, client) instead and score the naive forecast on the later rows."""
-    split = positional_split(training, ["ym_month", "client_id"], fraction)
+    split, _ = positional_split(training, ["ym_month", "client_id"], fraction)
     test = split.where(F.col("split") == "test")
-    cut_month = test.agg(F.min_by("ym_month", "position")).scalar()
+    cut_month = test.agg(F.min("ym_month")).scalar()
     train_rows = split.agg(F.count_if(F.col("split") == "train")).scalar()
     m = naive_metrics(test)
     return m.select(
@@ -130,20 +155,27 @@ def forest_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED,
     return Pipeline(stages=[assembler, forest])
 
 
-def fit_forest(train: DataFrame, **params) -> PipelineModel:
-    """Fit the forest on training rows (predictors and label).
+def dealt_in_order(train: DataFrame, columns: list[str]) -> DataFrame:
+    """Training rows in partitions and an order set by the rows alone.
 
-    The bootstrap draws rows by partition and place, so the rows are dealt by client and month
-    into a number of partitions set by their count alone, and sorted there: the same rows give
-    the same forest whatever the cluster.
+    Bootstrap draws depend on both; so the same rows give the same forest whatever the cluster.
     """
     n = 1 + train.count() // ROWS_PER_PARTITION
     keys = ["client_id", "ym_month"]
-    dealt = train.repartition(n, *keys).sortWithinPartitions(*keys, *PREDICTOR_COLUMNS, LABEL_COLUMN)
-    return forest_pipeline(**params).fit(dealt.select(*PREDICTOR_COLUMNS, LABEL_COLUMN))
+    return train.repartition(n, *keys).sortWithinPartitions(*keys, *columns).select(*columns)
+
 
+def fit_forest(train: DataFrame, **params) -> PipelineModel | None:
+    """Fit the forest on training rows (predictors and label); without rows there is no model."""
+    if train.isEmpty():
+        return None
+    return forest_pipeline(**params).fit(dealt_in_order(train, [*PREDICTOR_COLUMNS, LABEL_COLUMN]))
 
-def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
+
+def predict(model: PipelineModel | None, rows: DataFrame, name: str = "prediction") -> DataFrame:
+    """Add the model's forecast, null without a model."""
+    if model is None:
+        return rows.withColumn(name, F.lit(None).cast("double"))
     out = model.transform(rows).drop("features")
     if name != "prediction":
         out = out.withColumnRenamed("prediction", name)
@@ -155,7 +187,7 @@ class ForecastRun:
     """A split, the forest fitted on its train rows and the scored test rows."""
 
     split: DataFrame
-    model: PipelineModel
+    model: PipelineModel | None
     scored: DataFrame
 
 
@@ -215,8 +247,10 @@ def feature_summary(training: DataFrame) -> DataFrame:
     return wide.select(rows.alias("s")).select("s.*")
 
 
-def model_summary(model: PipelineModel) -> list[tuple]:
+def model_summary(model: PipelineModel | None) -> list[tuple]:
     """Per predictor: its importance in the fitted forest, with the forest's size."""
+    if model is None:
+        return []
     forest = model.stages[-1]
     importances = forest.featureImportances.toArray().tolist()
     return [(name, float(imp), int(forest.getNumTrees), int(forest.totalNumNodes))
@@ -360,11 +394,13 @@ class ModelStore:
         except AnalysisException:
             return None
 
-    def fitted(self, train: DataFrame, **params) -> PipelineModel:
+    def fitted(self, train: DataFrame, **params) -> PipelineModel | None:
         mark = training_fingerprint(train, params)
         if self._stored_fingerprint() == mark:
             return PipelineModel.load(f"{self.path}/model")
         model = fit_forest(train, **params)
+        if model is None:
+            return None
         model.write().overwrite().save(f"{self.path}/model")
         self.spark.createDataFrame([(mark,)], "fingerprint string").write.mode("overwrite").parquet(
             f"{self.path}/fingerprint")

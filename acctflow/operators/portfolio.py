@@ -376,13 +376,13 @@ def negative_revenue_months(financials: DataFrame) -> DataFrame:
         "client_id", "ym_month", "gross_revenue", "total_cost", "prior_month_revenue")
 
 
-def support_without_revenue(support_monthly: DataFrame, financials: DataFrame,
-                            accounts_kept: DataFrame) -> DataFrame:
-    """Support of known clients in months without paid billing, which the financials drop."""
-    known = accounts_kept.select("client_id")
-    billed = financials.select("client_id", "ym_month")
-    return (support_monthly.join(known, "client_id", "left_semi")
-            .join(billed, ["client_id", "ym_month"], "left_anti")
+def support_without_revenue(support_monthly: DataFrame, revenue_monthly: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Support of known clients in months without paid billing, which the financials drop.
+
+    accounts holds every delivered client, also those that a load rejects for a missing attribute.
+    """
+    return (support_monthly.join(accounts.select("client_id"), "client_id", "left_semi")
+            .join(revenue_monthly.select("client_id", "ym_month"), ["client_id", "ym_month"], "left_anti")
             .select("client_id", "ym_month", "total_tickets", "avg_csat", "sla_breaches"))
 
 
@@ -558,8 +558,8 @@ FROM financials WHERE gross_revenue < 0"""
 SUPPORT_WITHOUT_REVENUE_TAIL = f"""
 SELECT s.client_id, s.ym_month, s.total_tickets, {as_double("s.avg_csat_c")} AS avg_csat, s.sla_breaches
 FROM support_parts s
-WHERE s.client_id IN (SELECT client_id FROM kept_accounts)
-  AND NOT EXISTS (SELECT 1 FROM financials f WHERE f.client_id = s.client_id AND f.ym_month = s.ym_month)"""
+WHERE s.client_id IN (SELECT client_id FROM accounts)
+  AND NOT EXISTS (SELECT 1 FROM revenue_cents r WHERE r.client_id = s.client_id AND r.ym_month = s.ym_month)"""
 
 
 def _with(tail: str) -> str:

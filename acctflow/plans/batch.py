@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from acctflow.config import dataset_root, ensure_checkpoint_dir
 from acctflow.operators.features import cleaning_audit, monthly_features
@@ -88,10 +89,13 @@ def by_partition_value(df: DataFrame, column: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
-        writer = by_partition_value(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
-    writer.parquet(path)
+        writer = by_partition_value(df, partition_by).write.partitionBy(partition_by)
+    if "client_id" in df.columns:
+        # One client's rows are then found without reading the other row groups.
+        writer = writer.option("parquet.bloom.filter.enabled#client_id", "true")
+    writer.mode("overwrite").parquet(path)
 
 
 def read_back(path: str, written: DataFrame) -> DataFrame:
@@ -105,6 +109,15 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{dataset_root(spark, data_dir)}/{name}").select(*columns)
 
 
+def stored_or_built(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored financials and features; they are built from the feeds only if an earlier run hasn't stored them."""
+    try:
+        return stored_table(spark, data_dir, "monthly_financials"), stored_table(spark, data_dir, "monthly_features")
+    except AnalysisException:
+        financials = stage_financials(spark, data_dir)
+        return financials, stage_features(spark, data_dir, financials=financials)
+
+
 @dataclass
 class StoredSources:
     root: str

@@ -11,18 +11,21 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctflow.config import dataset_root
+from acctflow.operators import churn
 from acctflow.operators import features as feat_ops
 from acctflow.operators import financials as fin_ops
 from acctflow.operators import forecast as fc
+from acctflow.operators import history as hi
 from acctflow.operators import portfolio as pf
 from acctflow.operators import quality as qa
 from acctflow.operators import reports as rp
 from acctflow.operators import sketches as sk
-from acctflow.operators.merge import merge_in_batches
+from acctflow.operators.merge import batch_bounds, in_bounds, merge_in_batches
 from acctflow.plans.batch import (
     features_frame,
     financials_frame,
@@ -31,6 +34,7 @@ from acctflow.plans.batch import (
     stage_features,
     stage_financials,
     stage_sources,
+    stored_or_built,
 )
 from acctflow.plans.full_run import full_run
 from acctflow.plans.incremental import incremental_refresh
@@ -116,7 +120,8 @@ def warehouse_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_history_job(spark: SparkSession, data_dir: str, client_id: str = DEFAULT_CLIENT) -> DataFrame:
-    return pf.client_history(features_frame(spark, data_dir), client_id)
+    """One client's months from the stored features; its id is looked up in the files' Bloom filters."""
+    return pf.client_history(stored_or_built(spark, data_dir)[1], client_id)
 
 
 def tier_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +170,8 @@ def negative_revenue_months_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def support_without_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ld = loaded(spark, data_dir)
-    fin = fin_ops.monthly_financials(ld.accounts, ld.billing, ld.support)
-    return pf.support_without_revenue(fin_ops.monthly_support(ld.support), fin, ld.accounts)
+    return pf.support_without_revenue(
+        fin_ops.monthly_support(ld.support), fin_ops.revenue_cents(ld.billing), _raw(spark, data_dir)["accounts"])
 
 
 # Reports -----------------------------------------------------------------------------------
@@ -390,6 +395,45 @@ def portfolio_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "section", "client_id", "measure", month.alias("latest_month"), "client_name", "industry", "value", "model_value")
 
 
+def dashboard_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures, chart series and forecast from the stored fact tables, one row per figure.
+
+    Figures that depend on the fitted model are in ``model_value``, all others in ``value``.
+    """
+    financials, features = stored_or_built(spark, data_dir)
+    run = _holdout_run(spark, data_dir, materialize(fc.training_rows(features)))
+    last = materialize(pf.last_rows(financials))
+
+    def figures(section: str, df: DataFrame, item: Column, measures: list[str], modelled: list[str] = ()) -> DataFrame:
+        nothing = F.lit(None).cast("double")
+        cells = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"), nothing.alias("model_value")) for m in measures]
+        cells += [F.struct(F.lit(m).alias("measure"), nothing.alias("value"), F.col(m).cast("double").alias("model_value")) for m in modelled]
+        name = F.col("client_name") if section == "forecast" else F.lit(None).cast("string")
+        return df.select(F.lit(section).alias("section"), item.alias("item"), name.alias("client_name"), F.inline(F.array(*cells)))
+
+    parts = [
+        figures("kpi", pf.portfolio_kpis(features), F.col("latest_month"),
+                ["total_monthly_revenue", "annual_run_rate_arr", "arpu", "avg_profit_margin_pct", "churn_risk_clients"]),
+        figures("trend", pf.revenue_trend(financials).withColumnRenamed("total_revenue", "gross_revenue"), F.col("ym_month"), ["gross_revenue"]),
+        figures("industry", pf.industry_mix(last).withColumnRenamed("revenue", "gross_revenue"), F.col("industry"), ["gross_revenue"]),
+        figures("forecast", fc.next_month_forecast(features, run.model), F.col("client_id"),
+                ["gross_revenue", "churn_risk_flag"], ["predicted_next_month_rev", "forecast_diff"]),
+        figures("model", fc.forecast_metrics(run.scored), F.lit("forest"), [], ["r2_score", "ml_model_rmse", "mape_pct", "accuracy_improvement_pct"]),
+    ]
+    return reduce(DataFrame.unionByName, parts).select("section", "item", "measure", "client_name", "value", "model_value")
+
+
+def churn_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active client's chance to stop billing; stores the fitted forest and how it does on held-out clients."""
+    features = materialize(features_frame(spark, data_dir))
+    examples = materialize(churn.stop_examples(features))
+    model, root = churn.learn_churn(examples), f"{dataset_root(spark, data_dir)}/models/churn_forest"
+    if isinstance(model, PipelineModel):
+        model.write().overwrite().save(f"{root}/model")
+    churn.churn_metrics(model, examples).write.mode("overwrite").parquet(f"{root}/metrics")
+    return churn.churn_outlook(model, features)
+
+
 def client_tier_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients whose master row arrived again with another contract tier: first and current tier, last change."""
     return pf.client_tier_changes(spark.read.parquet(f"{data_dir}/account_updates.parquet"))
@@ -400,6 +444,25 @@ def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.cohort_retention(materialize(financials_frame(spark, data_dir).select("client_id", "ym_month", "gross_revenue")))
 
 
+def revenue_vintages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's paid revenue as it stood at every later month end, with the change since the one before."""
+    return hi.revenue_vintages(_raw(spark, data_dir)["billing_events"])
+
+
+def tier_revenue_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid revenue per month and contract tier, by the tier each client had on the invoice date."""
+    return hi.tier_revenue_history(loaded(spark, data_dir).billing, spark.read.parquet(f"{data_dir}/account_updates.parquet"))
+
+
+def client_dimension_job(spark: SparkSession, data_dir: str, months_per_batch: int = 12) -> DataFrame:
+    """Bring the stored client dimension up to date, some load months at a time; return its versions."""
+    updates = spark.read.parquet(f"{data_dir}/account_updates.parquet")
+    dimension = hi.ClientDimension(spark, f"{dataset_root(spark, data_dir)}/client_dimension")
+    for low, high in batch_bounds(updates, months_per_batch) or [(None, None)]:
+        dimension.apply(updates if low is None else in_bounds(updates, low, high))
+    return dimension.versions()
+
+
 # Incremental refresh -------------------------------------------------------------------------
 
 def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:

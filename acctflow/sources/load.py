@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from acctflow.functions.expressions import is_valid_iso_date, iso_date, utc_date
 from acctflow.functions.sqltext import valid_date
@@ -75,6 +76,15 @@ def classify(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn("outcome", outcome).select(*cols, "outcome")
 
 
+def distinct_versions(df: DataFrame, table: str) -> tuple[DataFrame, WindowSpec]:
+    """The feed's rows without repeats, and the window that orders an id's versions, newest load first."""
+    rules = FEED_RULES[table]
+    row_hash = F.when(F.col(rules["id"]).isNull(), F.xxhash64(*rules["columns"]))
+    window = Window.partitionBy(rules["id"], "_row_hash").orderBy(*_row_order(rules["columns"], "loaded_at"))
+    numbered = df.withColumn("_row_hash", row_hash).withColumn("_repeat", F.row_number().over(window) > F.rank().over(window))
+    return numbered.where("NOT _repeat").drop("_repeat"), window
+
+
 def _rule_checks(outcome, table: str):
     rules = FEED_RULES[table]
     missing = None

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from acctflow.sources.schemas import SOURCE_SCHEMAS
 
@@ -37,23 +35,26 @@ def apply_defaults(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one raw feed; each file's own footer says which columns were delivered in it.
+def delivery_schema(table: str) -> StructType:
+    """The feed's schema with the source defaults, for reading delivered files as a batch or a stream.
 
-    Files are grouped by the default columns they lack, so a folder becomes one scan per
-    kind of file. Footers are read side by side from driver threads.
+    Spark's Parquet reader gives a column's existence default to the rows of files that lack the
+    column, file by file; explicit nulls stay null.
     """
-    whole = spark.read.parquet(path)
-    files = whole.inputFiles()
-    if len(files) < 2:
-        return apply_defaults(whole, table)
-    with ThreadPoolExecutor(16) as pool:
-        columns = list(pool.map(lambda f: frozenset(spark.read.parquet(f).columns), files))
-    kinds: dict[frozenset, list[str]] = {}
-    for file, present in zip(files, columns):
-        kinds.setdefault(present, []).append(file)
-    parts = [apply_defaults(spark.read.parquet(*group), table) for group in kinds.values()]
-    return reduce(DataFrame.unionByName, parts)
+    defaults = COLUMN_DEFAULTS.get(table, {})
+    return StructType([
+        StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": repr(defaults[f.name])} if f.name in defaults else None)
+        for f in SOURCE_SCHEMAS[table].fields])
+
+
+def without_defaults(df: DataFrame) -> DataFrame:
+    """Leave the defaults behind, so that they don't follow the columns into stored tables."""
+    return df.select(*[F.col(c).alias(c, metadata={}) for c in df.columns])
+
+
+def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read one raw feed in one scan, whatever columns its files were delivered with."""
+    return without_defaults(spark.read.schema(delivery_schema(table)).parquet(path))
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

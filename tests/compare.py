@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("accounts", "billing_events", "support_logs")
+TABLES = ("accounts", "billing_events", "support_logs", "account_updates")
 
 
 def duckdb_rows(data_dir: str, sql: str, tables=TABLES) -> tuple[list[str], list[tuple]]:

@@ -45,7 +45,7 @@ def test_a_stop_between_state_and_sums_counts_nothing_twice(spark, tmp_path):
     moved = feed(spark, [bill(1, "C1", "2024-02-05", 100.0, "2024-02-06")])
     keeper.invoices.apply(moved, 1)  # stopped before the monthly sums were replaced
     keeper.apply(moved, 1)
-    assert revenue_by_month(keeper.revenue.read(["ym_month", "gross_revenue"])) == {"2024-01": 7.0, "2024-02": 100.0}
+    assert revenue_by_month(keeper.revenue.read()) == {"2024-01": 7.0, "2024-02": 100.0}
 
 
 def test_a_first_batch_without_paid_rows(spark, tmp_path):
