@@ -222,6 +222,11 @@ def _unpacked(packed: pa.Table) -> Iterator[tuple[str, int]]:
             at += size
 
 
+def release() -> None:
+    """Give memory that Arrow holds for later back, as Python workers stay alive between tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and ``piece_ids`` (array<int>) of every row of docs, as the public encoder gives them.
 
@@ -246,9 +251,13 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
                 slots, bit = held.setdefault(region, {}), 1 << slot
                 for word in set(find(" " + text.as_py().replace(SPACE, " "))):
                     slots[word] = slots.get(word, 0) | bit
-            for region, slots in held.items():
-                columns = [pa.array([region] * len(slots), pa.int32()), pa.array(list(slots), pa.string()), pa.array(list(slots.values()), pa.int64())]
+            while held:
+                region, slots = held.popitem()
+                columns = [pa.array([region] * len(slots), pa.int32()), pa.array(slots, pa.string()), pa.array(slots.values(), pa.int64())]
+                del slots
                 yield pa.record_batch(columns, ["region", "word", "slots"])
+                del columns
+        release()
 
     words = (
         texts.where("text <> ''")
@@ -263,6 +272,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     packed = segments.mapInArrow(_packed, "bucket int, lengths binary, cuts binary, words binary")
 
     def put_together(texts: pa.Table, packed: pa.Table) -> pa.Table:
+        release()
         ids_of = _Memo(lambda piece: array("i", table.ids_of(piece)).tobytes()).__getitem__
         known = _Memo(lambda word: b"".join(map(ids_of, table.merge(word))))
         spans = _Memo(spans_of)  # many words are cut at the same places
@@ -287,6 +297,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     with open(model_path, "rb") as file:
         table = PieceTable.load(file.read())
 
+    texts = table.texts
+
     def text_of(ids: np.ndarray, pieces: pa.LargeBinaryArray) -> str:
         if ids is None or not len(ids):
             return ""
@@ -296,7 +308,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        pieces = pa.array(table.texts, pa.large_binary())
+        release()
+        pieces = pa.array(texts, pa.large_binary())
         return pd.Series([text_of(x, pieces) for x in ids])
 
     return encoded.withColumn("text", decode("piece_ids"))
