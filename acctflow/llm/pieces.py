@@ -26,7 +26,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,10 +178,10 @@ def _lattice(words: DataFrame, table: PieceTable, spark: SparkSession) -> DataFr
     return edges.select(*keys, F.aggregate("edges", every, merged).alias("cuts"))
 
 
-@F.pandas_udf(BinaryType())
-def _compressed(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(BinaryType())
+def _compressed(texts: pa.Array) -> pa.Array:
     compress = ZstdCompressor().compress
-    return texts.map(lambda t: compress(t) if t else None)
+    return pa.array([compress(t.as_buffer()) if t.is_valid and t.as_buffer().size else None for t in texts], pa.binary())
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,17 +298,17 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     texts = table.texts
 
-    def text_of(ids: np.ndarray, pieces: pa.LargeBinaryArray) -> str:
-        if ids is None or not len(ids):
+    def text_of(ids: pa.ListScalar, pieces: pa.LargeBinaryArray) -> str:
+        if not ids.is_valid or not len(ids.values):
             return ""
         # Chosen pieces lie side by side: their bytes are the text, with a space in front.
-        _, ends, data = pieces.take(pa.array(ids)).buffers()
-        return str(memoryview(data)[: np.frombuffer(ends, np.int64)[len(ids)]], "utf-8", "replace")[1:]
+        _, ends, data = pieces.take(ids.values).buffers()
+        return str(memoryview(data)[: np.frombuffer(ends, np.int64)[len(ids.values)]], "utf-8", "replace")[1:]
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
         release()
         pieces = pa.array(texts, pa.large_binary())
-        return pd.Series([text_of(x, pieces) for x in ids])
+        return pa.array([text_of(x, pieces) for x in ids], pa.string())
 
     return encoded.withColumn("text", decode("piece_ids"))
