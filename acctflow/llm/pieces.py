@@ -41,7 +41,7 @@ MASK_CHARS = 62
 #: Text bytes of the documents that one task puts together.
 BUCKET_BYTES = 24 << 20
 #: Segmentations that a task packs at a time.
-PACK_ROWS = 500_000
+PACK_ROWS = 150_000
 _SLOTS = 63
 _PACKED = pa.schema([("bucket", pa.int32()), ("lengths", pa.binary()), ("cuts", pa.binary()), ("words", pa.binary())])
 
@@ -206,6 +206,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if n >= PACK_ROWS:
             yield pack(held)
             held, n = [], 0
+            release()
     if n:
         yield pack(held)
 
