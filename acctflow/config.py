@@ -16,6 +16,7 @@ import os
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.acctflow.warehouse"
+CLIENT_GROUPS_CONF = "spark.acctflow.clientGroups"
 
 
 def require_shared(spark: SparkSession, setting: str) -> None:
@@ -31,6 +32,11 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def client_groups(spark: SparkSession) -> int:
+    """How many groups of clients tables that are kept current are stored in; more groups for more clients."""
+    return int(spark.conf.get(CLIENT_GROUPS_CONF, "64"))
+
+
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for the stored outputs built from one input folder."""
     norm = os.path.normpath(data_dir)

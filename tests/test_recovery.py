@@ -6,6 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from acctflow.operators import portfolio as pf
+from acctflow.operators.merge import client_group
 from acctflow.plans.incremental import incremental_refresh
 from acctflow.sources.readers import read_feed
 from acctflow.sources.schemas import ACCOUNTS_SCHEMA, BILLING_SCHEMA, SUPPORT_SCHEMA
@@ -89,3 +90,25 @@ def test_alerts_are_not_raised_again_after_a_stop(spark, tmp_path):
     alerter.on_billing(feed(spark, [bill(3, "C1", "2024-03-05", 50.0, "2024-03-06")]), 1)
     log = spark.read.parquet(alerter.log_path).collect()
     assert [(r.ym_month, r.action, r.batch_id) for r in log] == [("2024-02", "raise", 0)]
+
+
+def test_a_batch_of_one_client_leaves_other_clients_files_alone(spark, tmp_path):
+    names = [f"C{i}" for i in range(1, 9)]
+    masters = spark.createDataFrame([(c, c, "Media", "Europe", dt.date(2023, 1, 1), "SMB") for c in names], ACCOUNTS_SCHEMA)
+    support = spark.createDataFrame([], SUPPORT_SCHEMA)
+    first = [bill(i, c, "2024-01-05", 10, "2024-01-06") for i, c in enumerate(names)]
+    run = lambda rows: incremental_refresh(spark, feed(spark, rows), support, masters, str(tmp_path))
+    files = lambda: {f: f.stat().st_mtime_ns for f in (tmp_path / "monthly_financials").rglob("*.parquet")}
+    run(first)
+    before = files()
+    # Invoice 0 moves from C1 to C2, and C2 has a new month.
+    late = [bill(0, "C2", "2024-01-05", 10, "2024-02-06"), bill(20, "C2", "2024-02-05", 4, "2024-02-06")]
+    out = sorted((r.client_id, r.ym_month, r.gross_revenue, r.prior_month_revenue) for r in run(first + late).collect())
+    assert out == [("C2", "2024-01", 20.0, 0.0), ("C2", "2024-02", 4.0, 20.0), *[(c, "2024-01", 10.0, 0.0) for c in names[2:]]]
+    group_of = dict(spark.createDataFrame([(c,) for c in names], "client_id string").select("client_id", client_group(64)).collect())
+    touched = {f"client_group={group_of[c]}" for c in ("C1", "C2")}
+    after = files()
+    assert {f.parent.name for f in before if after.get(f) != before[f]} == touched
+    assert {f.parent.name for f in after if before.get(f) != after[f]} == touched
+    again = run(first + late)
+    assert again.count() == 8 and files() == after
