@@ -10,7 +10,7 @@ partitioning. A window partition holds one row per billed month of one client.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctflow.functions.expressions import (
@@ -33,6 +33,11 @@ def paid_rows(billing: DataFrame) -> DataFrame:
     return billing.where(F.col("payment_status") == PAID_STATUS)
 
 
+def is_paid() -> Column:
+    """The same test as a column that is never null."""
+    return F.coalesce(F.col("payment_status") == PAID_STATUS, F.lit(False))
+
+
 def revenue_cents(billing_kept: DataFrame) -> DataFrame:
     """Paid revenue and cost per client and month, in cents."""
     return paid_rows(billing_kept).groupBy("client_id", "ym_month").agg(

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from acctflow.functions.expressions import cents_to_double, iso_date, to_cents, utc_date
-from acctflow.functions.sqltext import as_double
-from acctflow.operators.financials import paid_rows
+from acctflow.functions.expressions import cents_to_double, churn_risk_flag, div_round_half_away, iso_date, to_cents, utc_date
+from acctflow.functions.sqltext import as_double, round_div, valid_date
+from acctflow.operators.financials import is_paid, paid_rows
 from acctflow.operators.merge import read_or_empty
-from acctflow.sources.load import KEPT_SOURCES_CTES, distinct_versions, passes_rules
+from acctflow.sources.load import FEED_RULES, KEPT_SOURCES_CTES, distinct_versions, passes_rules
 
+#: Month texts after every calendar month: the latest state, and the end of what still holds.
+LATEST, OPEN = "9999-98", "9999-99"
 VERSIONED = ["client_name", "industry", "region", "onboard_date", "contract_tier"]
 
 
@@ -50,6 +52,59 @@ def revenue_vintages(billing: DataFrame) -> DataFrame:
         cents_to_double(F.col("revenue_c") - F.lag("revenue_c").over(by_month)).alias("revision"))
 
 
+def monthly_changes(feed: DataFrame, table: str, counts: Column, **amounts: Column) -> DataFrame:
+    """Changes of each client's monthly sums by the month ``as_of`` at whose end they are first known.
+
+    A version of an invoice or record adds its amounts in the month it was loaded and takes them back in
+    the month that its next version was. Of a row without a load time only the latest state knows.
+    """
+    versions, order = distinct_versions(feed, table)
+    versions = versions.withColumn("added", F.coalesce(load_month(), F.lit(LATEST))).withColumn("taken_back", F.lag("added").over(order))
+    versions = versions.where("taken_back IS NULL OR taken_back > added").where(passes_rules(table) & counts)
+    entry = lambda month, sign: F.struct(F.col(month).alias("as_of"), F.lit(sign).alias("sign"))
+    entries = versions.select("client_id", F.substring(FEED_RULES[table]["date"], 1, 7).alias("ym_month"),
+                              *[a.alias(name) for name, a in amounts.items()], F.inline(F.array(entry("added", 1), entry("taken_back", -1))))
+    return entries.where("as_of IS NOT NULL").groupBy("client_id", "ym_month", "as_of").agg(
+        F.sum("sign").alias("lines"), *[F.coalesce(F.sum(F.col(name) * F.col("sign")), F.lit(0)).alias(name) for name in amounts])
+
+
+def report_restatements(billing: DataFrame, support: DataFrame, accounts_kept: DataFrame) -> DataFrame:
+    """Client months whose revenue or churn flag has changed since the month's own end, when it was reported.
+
+    Both reports come from one pass over the feeds. After it there is one row per client, month and change,
+    however many lines a client has.
+    """
+    changes = monthly_changes(billing, "billing_events", is_paid(), revenue_c=to_cents("monthly_fee"))
+    by_month = Window.partitionBy("client_id", "ym_month").orderBy("as_of")
+    stood = changes.select(
+        "client_id", F.struct("ym_month", F.col("as_of").alias("since"), F.coalesce(F.lead("as_of").over(by_month), F.lit(OPEN)).alias("until"),
+                              F.sum("revenue_c").over(by_month).alias("revenue_c")).alias("own"), F.sum("lines").over(by_month).alias("lines"))
+    # A client's states are few: at most one per pair of months.
+    known = stood.where("lines > 0").groupBy("client_id").agg(F.collect_list("own").alias("known"))
+    holds = lambda state, at: (state["since"] <= at) & (state["until"] > at)
+    reports = known.select("client_id", "known", F.explode("known").alias("own")).select(
+        "*", F.explode(F.array(F.col("own.ym_month"), F.lit(LATEST))).alias("at")).where(holds(F.col("own"), F.col("at")))
+    earlier = F.filter("known", lambda k: (k["ym_month"] < F.col("own.ym_month")) & holds(k, F.col("at")))
+    reports = reports.select("client_id", "own.ym_month", "own.revenue_c", (F.col("at") == LATEST).alias("current"),
+                             F.coalesce(F.array_max(earlier)["revenue_c"], F.lit(0)).alias("prior_c"))
+
+    scored = F.col("csat_score").isNotNull()
+    helped = monthly_changes(support, "support_logs", F.lit(True), csat_c=to_cents("csat_score"), csat_n=scored.cast("int"),
+                             breaches=F.coalesce(F.col("sla_met_flag") == 0, F.lit(False)).cast("int"))
+    helped = helped.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("current")).where("current OR as_of <= ym_month")
+    helped = helped.groupBy("client_id", "ym_month", "current").agg(*[F.sum(c).alias(c) for c in ("csat_c", "csat_n", "breaches")])
+
+    csat = F.coalesce(div_round_half_away("csat_c", "csat_n"), F.lit(500))
+    flag = churn_risk_flag(csat, F.coalesce("breaches", F.lit(0)), "revenue_c", "prior_c")
+    figures = reports.join(helped, ["client_id", "ym_month", "current"], "left").withColumn("flag", flag)
+    figures = figures.join(accounts_kept.select("client_id"), "client_id", "left_semi")
+    of = lambda current, c: F.max(F.when(F.col("current") == current, F.col(c)))
+    both = figures.groupBy("client_id", "ym_month").agg(
+        cents_to_double(of(False, "revenue_c")).alias("published_revenue"), cents_to_double(of(True, "revenue_c")).alias("current_revenue"),
+        of(False, "flag").alias("published_flag"), of(True, "flag").alias("current_flag"))
+    return both.where("NOT (published_revenue <=> current_revenue AND published_flag <=> current_flag)")
+
+
 def tier_revenue_history(billing_kept: DataFrame, updates: DataFrame) -> DataFrame:
     """Paid revenue per month and contract tier, by the tier that the client had on the invoice date.
 
@@ -180,3 +235,34 @@ changes AS (
 SELECT client_id, {", ".join(VERSIONED)}, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to,
        lead(loaded_at) OVER w IS NULL AS is_current
 FROM changes WINDOW w AS (PARTITION BY client_id ORDER BY loaded_at)"""
+
+# The rows of a feed that count at the end of each month.
+_ROWS_KNOWN = """SELECT cut, f.* FROM cuts JOIN (SELECT DISTINCT * FROM {table}) f
+        ON cut = '9999-98' OR strftime(f.loaded_at AT TIME ZONE 'UTC', '%Y-%m') <= cut
+    QUALIFY {id} IS NULL OR row_number() OVER (PARTITION BY cut, {id} ORDER BY loaded_at DESC NULLS LAST, {rest}) = 1"""
+
+# Reference SQL: the financials built anew over the rows known at the end of every month.
+REPORT_RESTATEMENTS_SQL = f"""
+WITH {KEPT_SOURCES_CTES},
+cuts AS (SELECT DISTINCT substr(transaction_date, 1, 7) AS cut FROM billing_events WHERE {valid_date("transaction_date")} UNION SELECT '9999-98'),
+bills AS ({_ROWS_KNOWN.format(table="billing_events", id="transaction_id", rest="client_id NULLS FIRST, transaction_date NULLS FIRST, monthly_fee NULLS FIRST, operational_cost NULLS FIRST, payment_status NULLS FIRST")}),
+logs AS ({_ROWS_KNOWN.format(table="support_logs", id="log_id", rest="client_id NULLS FIRST, log_date NULLS FIRST, tickets_opened NULLS FIRST, sla_met_flag NULLS FIRST, csat_score NULLS FIRST")}),
+sums AS (
+    SELECT cut, client_id, substr(transaction_date, 1, 7) AS ym_month, sum(CAST(monthly_fee * 100 AS BIGINT)) AS c
+    FROM bills WHERE payment_status = 'Paid' AND monthly_fee IS NOT NULL AND operational_cost IS NOT NULL AND {valid_date("transaction_date")}
+    GROUP BY ALL
+),
+revenue AS (SELECT *, coalesce(lag(c) OVER (PARTITION BY cut, client_id ORDER BY ym_month), 0) AS prior FROM sums),
+help AS (
+    SELECT cut, client_id, substr(log_date, 1, 7) AS ym_month, {round_div("sum(CAST(csat_score * 100 AS BIGINT))", "count(csat_score)")} AS csat,
+           count(*) FILTER (WHERE sla_met_flag = 0) AS breaches
+    FROM logs WHERE {valid_date("log_date")} AND (csat_score IS NULL OR csat_score BETWEEN 1 AND 5) GROUP BY ALL
+),
+reports AS (
+    SELECT cut, client_id, ym_month, {as_double("c")} AS revenue,
+           CASE WHEN coalesce(csat, 500) < 300 OR coalesce(breaches, 0) >= 2 OR c * 100 < prior * 85 THEN 1 ELSE 0 END AS flag
+    FROM revenue LEFT JOIN help USING (cut, client_id, ym_month) WHERE client_id IN (SELECT client_id FROM kept_accounts)
+)
+SELECT client_id, ym_month, p.revenue AS published_revenue, c.revenue AS current_revenue, p.flag AS published_flag, c.flag AS current_flag
+FROM (SELECT * FROM reports WHERE cut = ym_month) p FULL JOIN (SELECT * FROM reports WHERE cut = '9999-98') c USING (client_id, ym_month)
+WHERE (p.revenue, p.flag) IS DISTINCT FROM (c.revenue, c.flag)"""

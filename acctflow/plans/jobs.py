@@ -25,6 +25,7 @@ from acctflow.operators import portfolio as pf
 from acctflow.operators import quality as qa
 from acctflow.operators import reports as rp
 from acctflow.operators import sketches as sk
+from acctflow.operators import statements as st
 from acctflow.operators.merge import batch_bounds, in_bounds, merge_in_batches
 from acctflow.plans.batch import (
     features_frame,
@@ -449,6 +450,23 @@ def revenue_vintages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hi.revenue_vintages(_raw(spark, data_dir)["billing_events"])
 
 
+def report_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client months whose revenue or churn flag is no longer what it was at the end of the month."""
+    raw = _raw(spark, data_dir)
+    return hi.report_restatements(raw["billing_events"], raw["support_logs"], kept_feed(raw["accounts"], "accounts"))
+
+
+def revenue_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each load month's billed amount is reported as revenue, and where the rest drops out."""
+    raw = _raw(spark, data_dir)
+    return st.revenue_reconciliation(raw["billing_events"], raw["accounts"])
+
+
+def client_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client's invoice lines in date order with running paid and unpaid totals."""
+    return st.client_statements(kept_feed(_raw(spark, data_dir)["billing_events"], "billing_events"))
+
+
 def tier_revenue_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid revenue per month and contract tier, by the tier each client had on the invoice date."""
     return hi.tier_revenue_history(loaded(spark, data_dir).billing, spark.read.parquet(f"{data_dir}/account_updates.parquet"))

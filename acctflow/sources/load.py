@@ -220,7 +220,7 @@ def _sql_order(columns: list[str], first: str | None) -> str:
     return ", ".join(parts)
 
 
-def _sql_outcomes(table: str) -> str:
+def sql_outcomes(table: str) -> str:
     """DuckDB SQL labelling every row of one feed with its load outcome."""
     rules = FEED_RULES[table]
     cols = rules["columns"]
@@ -258,29 +258,29 @@ def _sql_outcomes(table: str) -> str:
 # named kept_accounts, kept_billing and kept_support (billing and support with ym_month).
 KEPT_SOURCES_CTES = f"""
 kept_accounts AS (
-    SELECT {", ".join(ACCOUNTS_COLUMNS)} FROM ({_sql_outcomes("accounts")}) WHERE outcome = 'kept'
+    SELECT {", ".join(ACCOUNTS_COLUMNS)} FROM ({sql_outcomes("accounts")}) WHERE outcome = 'kept'
 ),
 kept_billing AS (
     SELECT {", ".join(BILLING_COLUMNS)}, substr(transaction_date, 1, 7) AS ym_month
-    FROM ({_sql_outcomes("billing_events")}) WHERE outcome = 'kept'
+    FROM ({sql_outcomes("billing_events")}) WHERE outcome = 'kept'
 ),
 kept_support AS (
     SELECT {", ".join(SUPPORT_COLUMNS)}, substr(log_date, 1, 7) AS ym_month
-    FROM ({_sql_outcomes("support_logs")}) WHERE outcome = 'kept'
+    FROM ({sql_outcomes("support_logs")}) WHERE outcome = 'kept'
 )"""
 
 # Reference SQL: rows per table and load outcome.
 LOAD_OUTCOME_COUNTS_SQL = f"""
 SELECT source_table, outcome, count(*)::BIGINT AS row_count FROM (
-    {_sql_outcomes("accounts")}
+    {sql_outcomes("accounts")}
 ) GROUP BY ALL
 UNION ALL
 SELECT source_table, outcome, count(*)::BIGINT FROM (
-    {_sql_outcomes("billing_events")}
+    {sql_outcomes("billing_events")}
 ) GROUP BY ALL
 UNION ALL
 SELECT source_table, outcome, count(*)::BIGINT FROM (
-    {_sql_outcomes("support_logs")}
+    {sql_outcomes("support_logs")}
 ) GROUP BY ALL
 """
 
@@ -303,11 +303,11 @@ def quarantine_summary(classified: dict[str, DataFrame]) -> DataFrame:
 # Reference SQL: rejected rows per table, outcome and load month.
 QUARANTINE_SUMMARY_SQL = f"""
 SELECT source_table, outcome, NULL::VARCHAR AS load_month, count(*)::BIGINT AS row_count
-FROM ({_sql_outcomes("accounts")}) WHERE outcome <> 'kept' GROUP BY ALL
+FROM ({sql_outcomes("accounts")}) WHERE outcome <> 'kept' GROUP BY ALL
 UNION ALL
 SELECT source_table, outcome, strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m'), count(*)::BIGINT
-FROM ({_sql_outcomes("billing_events")}) WHERE outcome <> 'kept' GROUP BY ALL
+FROM ({sql_outcomes("billing_events")}) WHERE outcome <> 'kept' GROUP BY ALL
 UNION ALL
 SELECT source_table, outcome, strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m'), count(*)::BIGINT
-FROM ({_sql_outcomes("support_logs")}) WHERE outcome <> 'kept' GROUP BY ALL
+FROM ({sql_outcomes("support_logs")}) WHERE outcome <> 'kept' GROUP BY ALL
 """
