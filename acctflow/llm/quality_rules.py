@@ -1,17 +1,20 @@
 """Rule-based quality filtering with cutoffs whose false rejections are controlled.
 
-Each rule compares one figure of a text with a cutoff. Which cutoffs are safe is decided on
-labelled good texts, apart for every stratum: for each candidate the exact binomial tail
-gives the chance to see so few rejected good texts if the true rate were above the allowed
-one, and a candidate is taken only if that chance is below the error level shared out over
-all tests (Bonferroni). The strictest safe cutoff of each rule applies. A stratum with too
-few labelled texts for any guarantee gets no cutoff, so only the base rules reject there.
+Each rule compares one figure of a text with a cutoff. The cutoffs of all rules are tightened
+together, step by step in a fixed order from lenient to strict. Which step is safe is decided on
+labelled good texts, apart for every stratum: the exact binomial tail gives the chance to see so
+few good texts rejected by any rule if their true rate were above the allowed one. Steps are
+taken as long as that chance is below the error level. As the order is fixed and the first unsafe
+step ends it, the steps share one error level; only the strata divide it among them (Bonferroni).
+With four strata some 220 labelled good texts are enough for a stratum to have cutoffs; with
+fewer only the base rules reject there.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +22,12 @@ from pyspark.sql import functions as F
 from acctflow.llm.storage import stored
 from acctflow.llm.words import WORD_PATTERN
 
-#: Rules reject a text whose figure is above the cutoff; candidates from strict to lenient.
+#: Rules reject a text whose figure is above the cutoff; candidates from lenient to strict.
 RULES = {
-    "symbol_share": [0.01, 0.02, 0.05, 0.1, 0.2],
-    "shout_share": [0.1, 0.2, 0.3, 0.5],
-    "repeated_line_share": [0.05, 0.1, 0.2, 0.3, 0.5],
-    "repeated_word_share": [0.05, 0.1, 0.15, 0.2, 0.25],
+    "symbol_share": [0.2, 0.1, 0.05, 0.02, 0.01],
+    "repeated_line_share": [0.5, 0.3, 0.2, 0.1, 0.05],
+    "repeated_word_share": [0.25, 0.2, 0.15, 0.1, 0.05],
+    "shout_share": [0.5, 0.4, 0.3, 0.2, 0.1],
 }
 #: Share of good texts that the rules together may reject in any stratum, and the chance that this fails.
 MAX_FALSE_REJECTION = 0.02
@@ -111,18 +114,29 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(kd >= nd * p, F.lit(1.0)).otherwise(F.least(F.lit(1.0), top * sums["total"]))
 
 
+def cutoff_steps() -> list[dict[str, float]]:
+    """Cutoffs of all rules, each time with one of them tightened: first every rule's first candidate, then the next ones."""
+    held = {rule: cutoffs[0] for rule, cutoffs in RULES.items()}
+    steps = [held]
+    for level in range(1, max(map(len, RULES.values()))):
+        for rule, cutoffs in RULES.items():
+            if level < len(cutoffs):
+                held = held | {rule: cutoffs[level]}
+                steps.append(held)
+    return steps
+
+
 def safe_cutoffs(good: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, error_level: float = ERROR_LEVEL) -> DataFrame:
     """``stratum`` and, per rule, the strictest cutoff (null: none) that keeps the promise on labelled good texts."""
-    candidates = [(rule, cutoff) for rule, cutoffs in RULES.items() for cutoff in cutoffs]
-    allowed = max_false_rejection / len(RULES)
-    counts = good.groupBy("stratum").agg(F.count("*").alias("n"), *[F.count_if(F.col(r) > c).alias(f"k{i}") for i, (r, c) in enumerate(candidates)])
-    strata = counts.agg(F.count("*").alias("strata"))
-    tests = F.col("strata") * len(candidates)
-    safe = lambda i: binomial_tail(F.col(f"k{i}"), F.col("n"), allowed) * tests <= error_level
-    strictest = [
-        F.coalesce(*[F.when(safe(i), F.lit(c)) for i, (r, c) in enumerate(candidates) if r == rule]).alias(f"max_{rule}") for rule in RULES
-    ]
-    return counts.withColumn("one", F.lit(1)).join(strata.withColumn("one", F.lit(1)), "one").select("stratum", *strictest)
+    steps = cutoff_steps()
+    rejected = [reduce(Column.__or__, [F.col(rule) > cutoff for rule, cutoff in step.items()]) for step in steps]
+    counts = good.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*map(F.count_if, rejected)).alias("rejected"))
+    strata = counts.agg(F.count("*").alias("strata"), F.lit(1).alias("one"))
+    unsafe = F.transform("rejected", lambda k: binomial_tail(k, F.col("n"), max_false_rejection) * F.col("strata") > error_level)
+    first_unsafe = F.array_position(unsafe, True)
+    taken = F.when(first_unsafe == 0, len(steps)).otherwise(first_unsafe - 1).cast("int").alias("taken")
+    safe = counts.withColumn("one", F.lit(1)).join(strata, "one").select("stratum", taken)
+    return safe.select("stratum", *[F.get(F.array(*[F.lit(step[rule]) for step in steps]), F.col("taken") - 1).alias(f"max_{rule}") for rule in RULES])
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -160,11 +160,30 @@ def test_binomial_tail_is_exact(spark):
 
 
 def test_cutoffs_keep_their_promise(spark):
-    """Made-up figures: one good text in a hundred is full of symbols, so only cutoffs above those are safe."""
-    rows = [("en", 0.15 if i % 100 == 0 else 0.0, 0.0, 0.0, 0.0) for i in range(5000)] + [("few", 0.0, 0.0, 0.0, 0.0)]
-    good = spark.createDataFrame(rows, ["stratum", *quality_rules.RULES])
-    safe = {r.stratum: r.max_symbol_share for r in quality_rules.safe_cutoffs(good).collect()}
-    assert safe == {"en": 0.2, "few": None}
+    """Made-up figures. The rules together may reject one good text in fifty, and few texts prove nothing."""
+    clean = {rule: 0.0 for rule in quality_rules.RULES}
+    texts = {
+        "clean": [clean] * 250,
+        "few": [clean] * 150,
+        "symbols": [clean | {"symbol_share": 0.15 if i % 30 == 0 else 0.0} for i in range(5000)],
+        # Either rule alone would reject one in a hundred only.
+        "both": [clean | {"symbol_share": 0.15 if i % 70 == 0 else 0.0, "repeated_line_share": 0.4 if i % 70 == 1 else 0.0} for i in range(5000)],
+    }
+    good = spark.createDataFrame([{"stratum": name} | row for name, rows in texts.items() for row in rows])
+    safe = {r.stratum: r.asDict() for r in quality_rules.safe_cutoffs(good).collect()}
+    assert safe["clean"] == {"stratum": "clean"} | {f"max_{rule}": cutoffs[-1] for rule, cutoffs in quality_rules.RULES.items()}
+    assert set(safe["few"].values()) == {"few", None}
+    assert safe["symbols"] == {"stratum": "symbols"} | {f"max_{rule}": cutoffs[0] for rule, cutoffs in quality_rules.RULES.items()}
+    assert (safe["both"]["max_symbol_share"], safe["both"]["max_repeated_line_share"]) == (0.1, 0.5)
+
+
+def test_cutoffs_reject_junk_in_small_strata(spark):
+    """Made-up texts: poor ones are full of symbols, and 250 good ones are labelled."""
+    rng = random.Random(2)
+    rows = [(i, sentence(rng, 40).replace(" ", " ## ") if i >= 250 else sentence(rng, 40), "de") for i in range(260)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = by_id(quality_rules.apply_quality_rules(docs, docs.selectExpr("doc_id", "int(doc_id < 250) quality")))
+    assert all(r.kept == (d < 250) and not r.base_failed for d, r in found.items())
 
 
 def test_classifier_on_held_out_texts(spark):
