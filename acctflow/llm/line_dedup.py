@@ -50,11 +50,12 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch of ``h1, h2, id``; its ids must all be smaller than those of earlier batches."""
+        # A line that very many documents hold is counted by document first, so it is one row in the join.
+        own = lines.groupBy(*KEY, "id").agg(F.lit(1).alias("n")).groupBy(*KEY).agg(F.sum("n").alias("n_docs"), F.max("id").alias("keeper"))
         settled = self.settled()
         if settled is not None:
-            lines = lines.join(stored(settled.select(*KEY)).hint("merge"), KEY, "left_anti")
-        own = lines.groupBy(*KEY, "id").agg(F.lit(1).alias("n")).groupBy(*KEY)
-        self._add_run(own.agg(F.sum("n").alias("n_docs"), F.max("id").alias("keeper")), 0)
+            own = own.join(stored(settled.select(*KEY)).hint("merge"), KEY, "left_anti")
+        self._add_run(own, 0)
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, batches: int = 4) -> DataFrame:

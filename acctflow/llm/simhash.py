@@ -162,7 +162,8 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) ->
     prints = stored(fingerprint_documents(docs, shingle))
     rows = prints.groupBy(row_id(prints).alias("id"), "mark", "print").agg(F.count("*").alias("n"))
     rows = stored(rows.join(fingerprint_groups(prints, max_bits), "print").select("root", "id", "mark", "n"))
-    heads = rows.groupBy("root").agg(F.min(F.struct("id", "mark")).alias("head"))
+    # Stored, so that the join deals rows anew and adaptive execution can split a very large group.
+    heads = stored(rows.groupBy("root").agg(F.min(F.struct("id", "mark")).alias("head")))
     is_head = F.struct("id", "mark") == F.col("head")
     rows = rows.join(heads, "root").select("id", "mark", "n", is_head.alias("is_head"))
     same = lambda keys: (row_id(docs) == keys["id"]) & (F.xxhash64(docs["text"]) == keys["mark"])

@@ -67,6 +67,12 @@ def test_lines(spark, docs, texts):
     assert sum(r.n_dropped for r in found.values()) > 2
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(3, "a b c d e"), (1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e"), (7, "quite another text than that"), (8, None)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b c d e"), (7, "quite another text than that"), (8, None)]
+
+
 def test_passages(spark, docs, texts):
     words = {d: re.findall(BLANK, t or "") for d, t in texts.items()}
     first = {}
