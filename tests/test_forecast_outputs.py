@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from acctflow.operators import forecast as fc
 from acctflow.plans import jobs
@@ -96,3 +97,11 @@ def test_backtest_counts_and_naive(spark, small_dir):
         naive = math.sqrt(sum((x.target_next_month_rev - x.gross_revenue) ** 2 for x in test) / len(test))
         assert r.naive_rmse == pytest.approx(round(naive, 2), abs=0.011)
         assert r.model_rmse is not None and r.model_rmse >= 0
+
+
+def test_partitions_of_a_fit_stop_growing(spark):
+    """Each partition shuffles statistics of all tree nodes, so their number must not follow the rows."""
+    rows = spark.range(4_000_000).select(F.col("id").cast("string").alias("client_id"), F.lit("2024-01").alias("ym_month"))
+    few, many = (fc.dealt_in_order(rows.where(F.col("id") < n), []).rdd.getNumPartitions() for n in (1_000_000, 4_000_000))
+    assert few == many
+    assert not fc.forest_pipeline().getStages()[1].getCacheNodeIds()
