@@ -96,10 +96,15 @@ def check_csat_range(support: DataFrame) -> DataFrame:
 
 
 def _orphans_by_client(feed: DataFrame, accounts: DataFrame) -> DataFrame:
-    per_client = feed.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("row_count"))
-    known = accounts.select("client_id").distinct()
-    return per_client.join(known, "client_id", "left_anti")
+    """Client ids of a feed that the master lacks, with their rows.
+
+    Both sides are counted together. An anti-join would be moved below the count, and
+    would then sort every row of the feed instead of one per client.
+    """
+    ids = feed.select("client_id", F.lit(1).alias("row_count"), F.lit(False).alias("known")).unionByName(
+        accounts.select("client_id", F.lit(0).alias("row_count"), F.lit(True).alias("known")))
+    return ids.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
+        F.sum("row_count").alias("row_count"), F.bool_or("known").alias("known")).where(~F.col("known")).drop("known")
 
 
 def check_foreign_key(raw: dict[str, DataFrame]) -> DataFrame:
@@ -208,7 +213,8 @@ def orphan_revenue_by_month(billing_kept: DataFrame, accounts: DataFrame) -> Dat
     per = paid.groupBy("ym_month", "client_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(to_cents("monthly_fee")).alias("rev_c"))
     known = accounts.select("client_id").distinct()
-    orphans = per.join(known, "client_id", "left_anti")
+    # Not an anti-join, which would be moved below the sums and take every paid row.
+    orphans = per.join(known.withColumn("_known", F.lit(True)), "client_id", "left").where("_known IS NULL").drop("_known")
     normalized = known.select(F.col("client_id").alias("_norm"), F.lit(True).alias("_near"))
     tagged = orphans.join(normalized, F.upper(F.trim(orphans["client_id"])) == normalized["_norm"], "left")
     return tagged.groupBy("ym_month").agg(
