@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from acctflow.operators import forecast as fc
+from acctflow.operators import portfolio as pf
 from acctflow.plans import jobs
+from acctflow.plans.batch import features_frame, materialize
+
+from compare import same_rows
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +72,21 @@ def test_next_month_forecast_laws(spark, small_dir):
     assert table.count() == len(rows)
 
 
+@pytest.mark.parametrize("job", [jobs.next_month_forecast_job, jobs.portfolio_analytics_job])
+def test_forecast_and_fit_read_one_copy(spark, small_dir, monkeypatch, job):
+    """A second copy of all features would take more disk than what the fit reads."""
+    copies = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, *by: copies.append(materialize(df, *by)) or copies[-1])
+    job(spark, small_dir)
+    assert len(copies) == 1
+    features = materialize(features_frame(spark, small_dir))
+    for got, want in ((fc.labelled_rows(copies[0]), fc.training_rows(features)), (fc.last_feature_rows(copies[0]), pf.last_rows(features))):
+        assert got.columns == want.columns
+        ok, message = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+        assert ok, message
+    assert copies[0].where(F.col(fc.LABEL_COLUMN).isNotNull() & F.col("client_name").isNotNull()).isEmpty()
+
+
 def test_portfolio_analytics_is_its_parts(spark, small_dir):
     rows = jobs.portfolio_analytics_job(spark, small_dir).collect()
     found = {(r.section, r.client_id, r.measure): r.value if r.model_value is None else r.model_value for r in rows}
